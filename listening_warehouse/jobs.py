@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import star
-from .plans import reports
-from .sources import tables
+from . import schemas
+from .operators import activity, star
+from .plans import reports, warehouse
+from .plans.warehouse import Warehouse
+from .session import new_work_dir
+from .sources import event_log, tables
 
 
 def _events(spark, data_dir):
@@ -89,3 +92,191 @@ def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plays_by_release_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.plays_by_release_decade(_events(spark, data_dir), _catalog(spark, data_dir))
+
+
+# Raw loads and the warehouse pipeline. Each run writes under a fresh folder.
+
+def _warehouse(spark: SparkSession, label: str) -> Warehouse:
+    return Warehouse(spark, new_work_dir(spark, label))
+
+
+def _lines(spark, data_dir):
+    return tables.read(spark, data_dir, "event_log_lines")
+
+
+def _paths(spark, data_dir):
+    return tables.read(spark, data_dir, "event_json_paths")
+
+
+def _files(spark, data_dir):
+    return tables.read(spark, data_dir, "song_files")
+
+
+def stage_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict load of the raw event log into staging; fails on any bad line."""
+    wh = _warehouse(spark, "stage-event-log")
+    wh.reset(["staging_events_table"])
+    warehouse.stage_event_log(wh, _lines(spark, data_dir), _paths(spark, data_dir))
+    return wh.read("staging_events_table")
+
+
+def stage_event_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load of the raw event log keeping good lines with their origin, bad lines aside."""
+    wh = _warehouse(spark, "stage-event-log-quarantine")
+    warehouse.land_event_log(wh, _lines(spark, data_dir), _paths(spark, data_dir))
+    return warehouse.landed_events(wh)
+
+
+def stage_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict load of the raw song files into staging; fails on any bad file."""
+    wh = _warehouse(spark, "stage-song-files")
+    wh.reset(["staging_songs_table"])
+    warehouse.stage_song_files(wh, _files(spark, data_dir))
+    return wh.read("staging_songs_table")
+
+
+def stage_song_files_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load of the raw song files keeping good files with their path, bad files aside."""
+    wh = _warehouse(spark, "stage-song-files-quarantine")
+    warehouse.land_song_files(wh, _files(spark, data_dir))
+    return warehouse.landed_songs(wh)
+
+
+def event_line_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log file: lines, and how many are blank, malformed, multiple, not_object,
+    bad_value or loaded."""
+    parsed = event_log.parse_lines(_lines(spark, data_dir), event_log.path_targets(_paths(spark, data_dir)))
+    return event_log.validation_report(parsed)
+
+
+def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log file: events from earlier days and how late the file landed."""
+    parsed = event_log.parse_lines(_lines(spark, data_dir), event_log.path_targets(_paths(spark, data_dir)))
+    return event_log.late_event_report(parsed)
+
+
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the five star tables from the staging tables; their row counts afterwards."""
+    wh = _warehouse(spark, "build-star")
+    wh.reset(schemas.STAR_TABLES)
+    warehouse.build_star(wh, _events(spark, data_dir), _catalog(spark, data_dir))
+    return warehouse.star_counts(wh)
+
+
+def rerun_star_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star twice without a reset: every star table holds each row twice."""
+    wh = _warehouse(spark, "rerun-star")
+    wh.reset(schemas.STAR_TABLES)
+    events, catalog = _events(spark, data_dir), _catalog(spark, data_dir)
+    warehouse.build_star(wh, events, catalog)
+    warehouse.build_star(wh, events, catalog)
+    return warehouse.star_counts(wh)
+
+
+def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reset, stage raw events and songs, build the star, count and report.
+
+    Fails with the staging error when the raw tables hold a bad line or file."""
+    wh = _warehouse(spark, "etl")
+    result = warehouse.run_etl(wh, _lines(spark, data_dir), _paths(spark, data_dir), _files(spark, data_dir))
+    result.top_artists.collect()
+    result.top_hours.collect()
+    return result.counts
+
+
+# Listening activity.
+
+def artist_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.artist_play_counts(_events(spark, data_dir))
+
+
+def hour_weekday_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.hour_weekday_traffic(_events(spark, data_dir))
+
+
+def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.daily_traffic(_events(spark, data_dir))
+
+
+def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.weekly_active_users(_events(spark, data_dir))
+
+
+def plays_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.plays_by_level(_events(spark, data_dir))
+
+
+def top_listener_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.top_listener_locations(_events(spark, data_dir))
+
+
+def plays_by_user_agent(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.plays_by_user_agent(_events(spark, data_dir))
+
+
+def page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.page_counts(_events(spark, data_dir))
+
+
+def gender_level_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.gender_level_mix(_events(spark, data_dir))
+
+
+def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.user_activity_summary(_events(spark, data_dir))
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.session_summary(_events(spark, data_dir))
+
+
+def repeat_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.repeat_listens(_events(spark, data_dir))
+
+
+def error_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.error_rate_by_day(_events(spark, data_dir))
+
+
+def catalog_duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.catalog_duplicate_records(_catalog(spark, data_dir))
+
+
+def artist_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.artist_identity_conflicts(_catalog(spark, data_dir))
+
+
+def dedupe_staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.dedupe_events(_events(spark, data_dir))
+
+
+def song_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.song_match_rate(_events(spark, data_dir), _catalog(spark, data_dir))
+
+
+def unmatched_play_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.unmatched_play_titles(_events(spark, data_dir), _catalog(spark, data_dir))
+
+
+def daily_new_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.daily_new_listeners(_events(spark, data_dir))
+
+
+def registration_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.registration_cohort_retention(_events(spark, data_dir))
+
+
+def churned_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.churned_users(_events(spark, data_dir))
+
+
+def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.upgrade_funnel(_events(spark, data_dir))
+
+
+def top_artists_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.top_artists_per_location(_events(spark, data_dir))
+
+
+def listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.listening_streaks(_events(spark, data_dir))
