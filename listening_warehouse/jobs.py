@@ -280,3 +280,43 @@ def top_artists_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.listening_streaks(_events(spark, data_dir))
+
+
+# Keeping the warehouse up to date.
+
+def merge_user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert every listener's latest profile and level; a second merge of the same events
+    changes nothing."""
+    wh = _warehouse(spark, "merge-users")
+    events = _events(spark, data_dir)
+    warehouse.merge_users(wh, events)
+    warehouse.merge_users(wh, events)
+    return warehouse.user_dimension(wh)
+
+
+def merge_song_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert one chosen catalog record per song id (merged twice: the rerun is a no-op)."""
+    wh = _warehouse(spark, "merge-songs")
+    catalog = _catalog(spark, data_dir)
+    warehouse.merge_songs(wh, catalog)
+    warehouse.merge_songs(wh, catalog)
+    return wh.read("song_dimension")
+
+
+def merge_artist_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert one majority row per artist id (merged twice: the rerun is a no-op)."""
+    wh = _warehouse(spark, "merge-artists")
+    catalog = _catalog(spark, data_dir)
+    warehouse.merge_artists(wh, catalog)
+    warehouse.merge_artists(wh, catalog)
+    return wh.read("artist_dimension")
+
+
+def incremental_event_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every log file not loaded before; the second run finds nothing new. Per file:
+    good rows staged and bad lines set aside."""
+    wh = _warehouse(spark, "incremental-events")
+    lines, paths = _lines(spark, data_dir), _paths(spark, data_dir)
+    warehouse.load_new_event_files(wh, lines, paths)
+    warehouse.load_new_event_files(wh, lines, paths)
+    return warehouse.loaded_event_files(wh)

@@ -1,90 +1,56 @@
-"""The warehouse: path-based Parquet tables under one root folder, and the pipeline steps.
+"""The warehouse pipeline: staging loads, star builds and keyed-dimension maintenance.
 
-Tables are plain Parquet folders named after the table (``<root>/songplay_table``), so any
-session can read them back without a shared catalog. Writes go through Spark's output
-committer: a failed write job commits nothing, so a failed load leaves the table as it was.
+Tables live in a ``Warehouse`` (append-only segments plus a commit log, see ``tables``). Steps,
+in the order the full run uses them:
 
-Pipeline steps, in the order the full run uses them:
-
-* ``reset``            - (re)create the seven tables empty;
-* ``stage_event_log``  - strict load of raw event lines into ``staging_events_table``;
-* ``stage_song_files`` - strict load of raw song files into ``staging_songs_table``;
-* ``build_star``       - append the five star tables, each computed from staging only;
+* ``reset``             - (re)create the seven tables empty;
+* ``stage_event_log``   - strict load of raw event lines into ``staging_events_table``;
+* ``stage_song_files``  - strict load of raw song files into ``staging_songs_table``;
+* ``build_star``        - append the five star tables, each computed from staging only;
 * ``table_counts`` / ``insight`` - row counts and the two top-5 reports on stored tables.
+
+Steps for running the warehouse day after day:
+
+* ``land_event_log`` / ``land_song_files`` - loads that set bad input aside with a reason;
+* ``load_new_event_files`` - exactly-once incremental load of newly landed log files;
+* ``build_star_resumable`` - a star build that a restart completes without doubling rows;
+* ``append_songplays``  - fact rows for a new batch of staged events, ids continuing;
+* ``extend_time``       - add only unseen event seconds to the time table;
+* ``merge_users`` / ``merge_songs`` / ``merge_artists`` - upserts of one-row-per-key dimensions.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .. import schemas
-from ..operators import star
+from ..operators import dimensions, star
+from ..operators.joins import DEFAULT_BROADCAST_ROWS, row_count_at_most
 from ..sources import event_log, song_files
 from . import reports
+from .tables import Pending, Warehouse
+
+__all__ = ["Warehouse"]
 
 EVENT_LANDING = "event_landing"
 SONG_LANDING = "song_landing"
-EVENT_LANDING_SCHEMA = T.StructType(
-    schemas.with_lineage(schemas.STAGING_EVENTS, ("file_path", T.StringType()), ("line_no", T.IntegerType())).fields
-    + [T.StructField("line", T.StringType()), T.StructField("reason", T.StringType())])
-SONG_LANDING_SCHEMA = T.StructType(
-    schemas.with_lineage(schemas.STAGING_SONGS, ("file_path", T.StringType())).fields
-    + [T.StructField("body", T.StringType()), T.StructField("reason", T.StringType())])
-
-
-class Warehouse:
-    """Parquet tables under ``root``; every table has a declared schema."""
-
-    def __init__(self, spark: SparkSession, root: str, extra_schemas: dict | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schemas = dict(schemas.WAREHOUSE_TABLES)
-        self.schemas.update(extra_schemas or {})
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def create_empty(self, name: str) -> None:
-        """Replace table ``name`` by an empty table of its schema."""
-        empty = self.spark.createDataFrame([], self.schemas[name])
-        empty.write.mode("overwrite").parquet(self.path(name))
-
-    def reset(self, names=None) -> None:
-        """Drop and recreate the given tables (default: the seven warehouse tables) empty."""
-        for name in names or schemas.WAREHOUSE_TABLES:
-            self.create_empty(name)
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schemas[name]).parquet(self.path(name))
-
-    def _conform(self, name: str, df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schemas[name].fields])
-
-    def append(self, name: str, df: DataFrame) -> None:
-        """INSERT INTO: append rows by column name; rows already there are not checked."""
-        self._conform(name, df).write.mode("append").parquet(self.path(name))
-
-    def overwrite(self, name: str, df: DataFrame) -> None:
-        self._conform(name, df).write.mode("overwrite").parquet(self.path(name))
-
-    def row_counts(self, names=None) -> DataFrame:
-        return reports.row_counts({n: self.read(n) for n in (names or schemas.WAREHOUSE_TABLES)})
+LOADED_FILES = "loaded_event_files"
 
 
 # Staging loads.
 
 def stage_event_log(wh: Warehouse, lines: DataFrame, paths: DataFrame) -> None:
-    """Append every non-blank line to staging; any bad line fails the load, writing nothing."""
+    """Append every non-blank line to staging; any bad line fails the load, committing nothing."""
     parsed = event_log.parse_lines(lines, event_log.path_targets(paths))
     wh.append("staging_events_table", event_log.strict_rows(parsed))
 
 
 def stage_song_files(wh: Warehouse, files: DataFrame) -> None:
-    """Append one catalog row per file; any bad file fails the load, writing nothing."""
+    """Append one catalog row per file; any bad file fails the load, committing nothing."""
     wh.append("staging_songs_table", song_files.strict_rows(song_files.parse_files(files)))
 
 
@@ -92,19 +58,21 @@ def land_event_log(wh: Warehouse, lines: DataFrame, paths: DataFrame) -> None:
     """Single-pass load keeping bad lines: one write split by outcome into staged rows (with
     file_path and line_no) and quarantined lines (with the raw line and a reason)."""
     parsed = event_log.parse_lines(lines, event_log.path_targets(paths))
-    (event_log.landing_rows(parsed).write.mode("append").partitionBy("outcome")
-     .parquet(wh.path(EVENT_LANDING)))
+    wh.append(EVENT_LANDING, event_log.landing_rows(parsed), partition_by=["outcome"])
+
+
+def _landing_part(wh: Warehouse, name: str, outcome: str) -> DataFrame:
+    return wh.read(name).where(F.col("outcome") == outcome).drop("outcome")
 
 
 def landed_events(wh: Warehouse) -> DataFrame:
-    """Staged rows of ``land_event_log``: file_path, line_no and the 18 event columns."""
-    cols = ["file_path", "line_no"] + event_log.EVENT_COLUMNS
-    return _landing_part(wh, EVENT_LANDING, EVENT_LANDING_SCHEMA, "staged").select(*cols)
+    """Staged rows of the event landing table: file_path, line_no and the 18 event columns."""
+    return _landing_part(wh, EVENT_LANDING, "staged").select(*event_log.LINEAGE, *event_log.EVENT_COLUMNS)
 
 
 def event_quarantine(wh: Warehouse) -> DataFrame:
-    """Quarantined lines of ``land_event_log``: file_path, line_no, line, reason."""
-    bad = _landing_part(wh, EVENT_LANDING, EVENT_LANDING_SCHEMA, "quarantined")
+    """Quarantined lines: file_path, line_no, line, reason."""
+    bad = _landing_part(wh, EVENT_LANDING, "quarantined")
     return event_log.refine_reason(bad.select("file_path", "line_no", "line", "reason"))
 
 
@@ -118,39 +86,66 @@ def land_song_files(wh: Warehouse, files: DataFrame) -> None:
         F.when(fault == "bad_value", F.concat(F.lit("bad_value:"), F.col("_bad_column")))
         .otherwise(fault).alias("reason"),
         F.when(fault.isNull(), F.lit("staged")).otherwise(F.lit("quarantined")).alias("outcome"))
-    rows.write.mode("append").partitionBy("outcome").parquet(wh.path(SONG_LANDING))
+    wh.append(SONG_LANDING, rows, partition_by=["outcome"])
 
 
 def landed_songs(wh: Warehouse) -> DataFrame:
-    return _landing_part(wh, SONG_LANDING, SONG_LANDING_SCHEMA, "staged").select(
-        "file_path", *song_files.SONG_COLUMNS)
+    return _landing_part(wh, SONG_LANDING, "staged").select("file_path", *song_files.SONG_COLUMNS)
 
 
 def song_quarantine(wh: Warehouse) -> DataFrame:
-    """Quarantined files of ``land_song_files``: file_path, body, reason."""
-    bad = _landing_part(wh, SONG_LANDING, SONG_LANDING_SCHEMA, "quarantined")
+    """Quarantined files: file_path, body, reason."""
+    bad = _landing_part(wh, SONG_LANDING, "quarantined")
     return song_files.refine_reason(bad.select("file_path", "body", "reason"))
 
 
-def _landing_part(wh: Warehouse, name: str, schema: T.StructType, outcome: str) -> DataFrame:
-    full = T.StructType(schema.fields + [T.StructField("outcome", T.StringType())])
-    try:
-        df = wh.spark.read.schema(full).parquet(wh.path(name))
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return wh.spark.createDataFrame([], full).drop("outcome")
-        raise
-    return df.where(F.col("outcome") == outcome).drop("outcome")
+def load_new_event_files(wh: Warehouse, lines: DataFrame, paths: DataFrame,
+                         broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> None:
+    """Load every log file not loaded before, whatever its landing time, exactly once.
+
+    The landed rows (staged, quarantined and blank, split by outcome) and the per-file record
+    in ``loaded_event_files`` are committed together, so a run stopped before its commit leaves
+    no trace and a rerun loads the same files again; files already recorded are skipped.
+    """
+    loaded = wh.read(LOADED_FILES).select("file_path")
+    if row_count_at_most(loaded, broadcast_rows):
+        loaded = F.broadcast(loaded)
+    fresh = lines.join(loaded, "file_path", "left_anti")
+    parsed = event_log.parse_lines(fresh, event_log.path_targets(paths))
+    landing = wh.write_segment(EVENT_LANDING, event_log.landing_rows(parsed, keep_blank=True),
+                               partition_by=["outcome"])
+    written = wh.spark.read.schema(schemas.EVENT_LANDING).parquet(f"{wh.path(EVENT_LANDING)}/{landing}")
+    per_file = written.groupBy("file_path").agg(
+        F.sum(F.when(F.col("outcome") == "staged", 1).otherwise(0)).cast("long").alias("loaded_rows"),
+        F.sum(F.when(F.col("outcome") == "quarantined", 1).otherwise(0)).cast("long").alias("rejected_lines"))
+    record = wh.write_segment(LOADED_FILES, per_file)
+    wh.commit([Pending(EVENT_LANDING, "append", landing), Pending(LOADED_FILES, "append", record)])
+
+
+def loaded_event_files(wh: Warehouse) -> DataFrame:
+    return wh.read(LOADED_FILES)
 
 
 # Star build.
 
 def next_songplay_id(wh: Warehouse) -> int:
-    """One past the largest stored songplay id (0 for an empty table)."""
+    """One past the largest committed songplay id (0 for an empty table)."""
     top = wh.read("songplay_table").agg(F.max("songplay_id")).first()[0]
     return 0 if top is None else int(top) + 1
 
 
+def _star_steps(wh: Warehouse, events: DataFrame, catalog: DataFrame, **join_options) \
+        -> list[tuple[str, Callable[[], DataFrame]]]:
+    return [
+        ("songplay_table", lambda: star.with_songplay_ids(
+            star.songplays(events, catalog, **join_options), next_songplay_id(wh))),
+        ("user_table", lambda: star.users(events)),
+        ("song_table", lambda: star.songs(catalog)),
+        ("artist_table", lambda: star.artists(catalog)),
+        ("time_table", lambda: star.time(events)),
+    ]
+
+
 def build_star(wh: Warehouse, events: DataFrame | None = None, catalog: DataFrame | None = None,
                **join_options) -> None:
     """Append the five star tables, each computed from the staging tables only.
@@ -160,12 +155,58 @@ def build_star(wh: Warehouse, events: DataFrame | None = None, catalog: DataFram
     """
     events = events if events is not None else wh.read("staging_events_table")
     catalog = catalog if catalog is not None else wh.read("staging_songs_table")
-    start = next_songplay_id(wh)
-    wh.append("songplay_table", star.with_songplay_ids(star.songplays(events, catalog, **join_options), start))
-    wh.append("user_table", star.users(events))
-    wh.append("song_table", star.songs(catalog))
-    wh.append("artist_table", star.artists(catalog))
-    wh.append("time_table", star.time(events))
+    for name, rows in _star_steps(wh, events, catalog, **join_options):
+        wh.append(name, rows())
+
+
+def build_star_resumable(wh: Warehouse, run_id: str, events: DataFrame | None = None,
+                         catalog: DataFrame | None = None,
+                         on_written: Callable[[str], None] | None = None, **join_options) -> list[str]:
+    """The star build of ``build_star`` that can be stopped anywhere and started again.
+
+    Each table's rows go to a new segment and are committed together with the step name under
+    ``run_id``. A restart with the same ``run_id`` skips committed steps; a step that was
+    stopped mid-write is written again into a fresh segment, its partial files never being
+    part of the table. ``on_written(table)`` runs after a segment is written and before its
+    commit. Returns the steps this call committed.
+    """
+    events = events if events is not None else wh.read("staging_events_table")
+    catalog = catalog if catalog is not None else wh.read("staging_songs_table")
+    done = wh.steps_done(run_id)
+    committed = []
+    for name, rows in _star_steps(wh, events, catalog, **join_options):
+        if name in done:
+            continue
+        segment = wh.write_segment(name, rows())
+        if on_written is not None:
+            on_written(name)
+        wh.commit([Pending(name, "append", segment, step=name)], run_id)
+        committed.append(name)
+    return committed
+
+
+def append_songplays(wh: Warehouse, new_events: DataFrame, catalog: DataFrame, batch_id: str,
+                     **join_options) -> bool:
+    """Append fact rows for ``new_events`` only, ids continuing after the stored maximum.
+
+    The fact segment is committed together with ``batch_id``; a batch already committed is
+    skipped, so a rerun adds nothing. Returns whether rows were appended.
+    """
+    run_id = "songplay-increments"
+    if batch_id in wh.steps_done(run_id):
+        return False
+    facts = star.with_songplay_ids(star.songplays(new_events, catalog, **join_options), next_songplay_id(wh))
+    wh.commit([Pending("songplay_table", "append", wh.write_segment("songplay_table", facts), step=batch_id)], run_id)
+    return True
+
+
+def extend_time(wh: Warehouse, events: DataFrame) -> None:
+    """Append time rows for event seconds the time table does not hold yet (NULL included at
+    most once); running again with the same events adds nothing."""
+    held = wh.read("time_table").select(F.col("start_time").alias("_held"))
+    seconds = star.event_seconds(events)
+    missing = seconds.join(held, seconds["start_time"].eqNullSafe(held["_held"]), "left_anti")
+    wh.append("time_table", star.time_rows(missing))
 
 
 def star_counts(wh: Warehouse) -> DataFrame:
@@ -176,6 +217,32 @@ def table_counts(wh: Warehouse) -> DataFrame:
     return wh.row_counts(schemas.WAREHOUSE_TABLES)
 
 
+# Keyed dimensions.
+
+def merge_users(wh: Warehouse, events: DataFrame) -> None:
+    """Upsert each listener's latest profile and level into ``user_dimension``."""
+    merged = dimensions.merge_latest_users(wh.read("user_dimension"), dimensions.latest_users(events))
+    wh.overwrite("user_dimension", merged)
+
+
+def merge_songs(wh: Warehouse, catalog: DataFrame) -> None:
+    """Upsert one chosen record per song id into ``song_dimension``."""
+    merged = dimensions.replace_by_key(wh.read("song_dimension"), dimensions.chosen_songs(catalog), "song_id")
+    wh.overwrite("song_dimension", merged)
+
+
+def merge_artists(wh: Warehouse, catalog: DataFrame) -> None:
+    """Upsert one majority row per artist id into ``artist_dimension``."""
+    merged = dimensions.replace_by_key(wh.read("artist_dimension"), dimensions.majority_artists(catalog), "artist_id")
+    wh.overwrite("artist_dimension", merged)
+
+
+def user_dimension(wh: Warehouse) -> DataFrame:
+    return wh.read("user_dimension").select(*schemas.USERS_LATEST_COLUMNS)
+
+
+# Reports on stored tables.
+
 def insight(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
     """The two top-5 reports (artists, hours) on the stored star tables."""
     songplays = wh.read("songplay_table")

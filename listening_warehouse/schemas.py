@@ -54,6 +54,28 @@ EVENT_JSON_PATHS = _struct(("position", I), ("path", S))
 EVENT_QUARANTINE = _struct(("file_path", S), ("line_no", I), ("line", S), ("reason", S))
 SONG_QUARANTINE = _struct(("file_path", S), ("body", S), ("reason", S))
 
+# Upserted one-row-per-key dimensions. The user dimension keeps the event order of the row
+# it was taken from, so a later merge can tell whether an incoming row is newer.
+USERS_LATEST = _struct(
+    ("user_id", I), ("first_name", S), ("last_name", S), ("gender", S), ("level", S),
+    ("last_seen", TS_NTZ), ("last_ts", L), ("last_session_id", I), ("last_item_in_session", I),
+)
+USERS_LATEST_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level", "last_seen"]
+SONGS_BY_ID = SONGS
+ARTISTS_BY_ID = ARTISTS
+
+# Raw event files already loaded by incremental loads, with their line outcomes.
+LOADED_FILES = _struct(("file_path", S), ("loaded_rows", L), ("rejected_lines", L))
+
+# Landing tables of the quarantining loads: staged rows with their origin and rejected input
+# with a reason, in one table split by ``outcome`` ('staged' / 'quarantined').
+EVENT_LANDING = T.StructType(
+    [T.StructField("file_path", S), T.StructField("line_no", I)] + list(STAGING_EVENTS.fields)
+    + [T.StructField("line", S), T.StructField("reason", S), T.StructField("outcome", S)])
+SONG_LANDING = T.StructType(
+    [T.StructField("file_path", S)] + list(STAGING_SONGS.fields)
+    + [T.StructField("body", S), T.StructField("reason", S), T.StructField("outcome", S)])
+
 # The seven warehouse tables, in creation order.
 WAREHOUSE_TABLES = {
     "staging_events_table": STAGING_EVENTS,
@@ -71,3 +93,14 @@ STAR_TABLES = ("songplay_table", "user_table", "song_table", "artist_table", "ti
 def with_lineage(schema: T.StructType, *lead) -> T.StructType:
     """Prefix ``schema`` with lineage columns such as (file_path, line_no)."""
     return T.StructType([T.StructField(n, t, True) for n, t in lead] + list(schema.fields))
+
+# Every table a warehouse can hold, by name.
+ALL_TABLES = dict(WAREHOUSE_TABLES)
+ALL_TABLES.update({
+    "event_landing": EVENT_LANDING,
+    "song_landing": SONG_LANDING,
+    "loaded_event_files": LOADED_FILES,
+    "user_dimension": USERS_LATEST,
+    "song_dimension": SONGS_BY_ID,
+    "artist_dimension": ARTISTS_BY_ID,
+})

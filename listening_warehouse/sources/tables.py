@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from .. import schemas
 
@@ -34,3 +36,13 @@ def listen_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "song_catalog")
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Parquet at ``path`` read with ``schema``, or an empty frame if nothing is there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
