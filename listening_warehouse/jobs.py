@@ -10,9 +10,10 @@ DataFrame over what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import schemas
-from .operators import activity, star
+from .operators import activity, sketches, star, timelines
 from .plans import reports, warehouse
 from .plans.warehouse import Warehouse
 from .session import new_work_dir
@@ -320,3 +321,40 @@ def incremental_event_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.load_new_event_files(wh, lines, paths)
     warehouse.load_new_event_files(wh, lines, paths)
     return warehouse.loaded_event_files(wh)
+
+
+# Per-listener timelines.
+
+def sessionize_by_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timelines.sessionize_by_inactivity(_events(spark, data_dir))
+
+
+def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timelines.user_level_history(_events(spark, data_dir))
+
+
+# Estimates and samples.
+
+def approx_listeners_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_listeners_per_artist(_events(spark, data_dir))
+
+
+def approx_daily_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_daily_distinct_users(_events(spark, data_dir))
+
+
+def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of app session duration (ms)."""
+    sessions = activity.session_summary(_events(spark, data_dir))
+    return sketches.approx_quantiles(sessions, "duration_ms", [0.5, 0.9, 0.99])
+
+
+def approx_heavy_hitter_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_heavy_hitter_titles(_events(spark, data_dir))
+
+
+def sample_events_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """5% of free-level and 1% of paid-level events, drawn per stored row from a fixed seed."""
+    events = tables.read_with_position(spark, data_dir, "listen_events")
+    sample = sketches.sample_events_by_level(events, seed=42, identity=[F.col("_file"), F.col("_row")])
+    return sample.drop("_file", "_row")
