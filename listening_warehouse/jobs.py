@@ -18,6 +18,8 @@ from .plans import reports, warehouse
 from .plans.warehouse import Warehouse
 from .session import new_work_dir
 from .sources import event_log, tables
+from .streaming import queries as streams
+from .streaming import sources as stream_sources
 
 
 def _events(spark, data_dir):
@@ -358,3 +360,59 @@ def sample_events_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     events = tables.read_with_position(spark, data_dir, "listen_events")
     sample = sketches.sample_events_by_level(events, seed=42, identity=[F.col("_file"), F.col("_row")])
     return sample.drop("_file", "_row")
+
+
+# Streams: each runs until its input is consumed, then its current result is read back.
+
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    root = new_work_dir(spark, label)
+    return f"{root}/output", f"{root}/checkpoint"
+
+
+def _event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_sources.listen_event_stream(spark, tables.table_path(data_dir, "listen_events"),
+                                              max_files_per_trigger=1)
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_event_log_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw log lines streamed into staging; good rows with their origin, bad lines aside."""
+    out, checkpoint = _stream_dirs(spark, "stream-event-log")
+    lines = stream_sources.event_log_line_stream(spark, tables.table_path(data_dir, "event_log_lines"), 1)
+    _run(streams.event_log_to_staging(lines, _paths(spark, data_dir), out, checkpoint))
+    return streams.staged_rows(spark, out)
+
+
+def stream_plays_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream-plays-per-minute")
+    _run(streams.plays_per_minute(_event_stream(spark, data_dir), out, checkpoint))
+    return streams.read_plays_per_minute(spark, out)
+
+
+def stream_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream-sessions")
+    _run(streams.session_windows(_event_stream(spark, data_dir), out, checkpoint))
+    return streams.read_session_windows(spark, out)
+
+
+def stream_artist_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream-artist-plays")
+    _run(streams.artist_play_counts(_event_stream(spark, data_dir), out, checkpoint))
+    return streams.read_artist_play_counts(spark, out)
+
+
+def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream-dedupe")
+    _run(streams.dedupe_events(_event_stream(spark, data_dir), out, checkpoint))
+    return streams.read_deduped_events(spark, out)
+
+
+def stream_active_users_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream-active-users")
+    _run(streams.active_users_sliding(_event_stream(spark, data_dir), out, checkpoint))
+    return streams.read_active_users_sliding(spark, out)
