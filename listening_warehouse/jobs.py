@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import schemas
-from .operators import activity, sketches, star, timelines
+from .operators import activity, graphs, sketches, star, timelines
 from .plans import reports, warehouse
 from .plans.warehouse import Warehouse
 from .session import new_work_dir
@@ -416,3 +416,17 @@ def stream_active_users_sliding(spark: SparkSession, data_dir: str) -> DataFrame
     out, checkpoint = _stream_dirs(spark, "stream-active-users")
     _run(streams.active_users_sliding(_event_stream(spark, data_dir), out, checkpoint))
     return streams.read_active_users_sliding(spark, out)
+
+
+# Graphs.
+
+def song_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.song_cooccurrence(_events(spark, data_dir))
+
+
+def artist_colisten_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.colisten_components(_events(spark, data_dir))
+
+
+def song_transition_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.song_transition_pagerank(_events(spark, data_dir))
