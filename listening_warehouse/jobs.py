@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import schemas
-from .operators import activity, graphs, sketches, star, timelines
+from .operators import activity, graphs, models, sketches, star, timelines
 from .plans import reports, warehouse
 from .plans.warehouse import Warehouse
 from .session import new_work_dir
@@ -430,3 +430,20 @@ def artist_colisten_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def song_transition_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.song_transition_pagerank(_events(spark, data_dir))
+
+
+# Models.
+
+def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listener's churn score from a model trained on 70% of listeners; the held-out ROC
+    AUC is logged and kept in the metadata of the churn_score column."""
+    scores, _ = models.churn_scores(_events(spark, data_dir))
+    return scores
+
+
+def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.listener_segments(_events(spark, data_dir))
+
+
+def als_song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.song_recommendations(_events(spark, data_dir), _catalog(spark, data_dir))

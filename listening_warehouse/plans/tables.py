@@ -24,6 +24,7 @@ from __future__ import annotations
 import datetime
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,8 +106,10 @@ class Warehouse:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schemas[name].fields])
 
     def write_segment(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` (conformed to the table schema) to a fresh segment; returns its name."""
+        """Write ``df`` (conformed to the table schema) to a fresh segment; returns its name.
+        Tables listed in ``schemas.PARTITION_COLUMNS`` are always split by their columns."""
         segment = f"seg-{uuid.uuid4().hex}"
+        partition_by = partition_by or schemas.PARTITION_COLUMNS.get(name)
         writer = self._conform(name, df).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -140,6 +143,10 @@ class Warehouse:
         paths = [f"{self.path(name)}/{s}" for s in self.segments(name)]
         if not paths:
             return self.spark.createDataFrame([], schema)
+        if name in schemas.PARTITION_COLUMNS:
+            # Each partitioned segment is its own partition root.
+            parts = [self.spark.read.schema(schema).parquet(p) for p in paths]
+            return reduce(DataFrame.unionByName, parts)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def append(self, name: str, df: DataFrame, run_id: str | None = None, step: str | None = None,

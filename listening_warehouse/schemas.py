@@ -104,3 +104,6 @@ ALL_TABLES.update({
     "song_dimension": SONGS_BY_ID,
     "artist_dimension": ARTISTS_BY_ID,
 })
+
+# Tables stored split by these columns (the landing tables by outcome).
+PARTITION_COLUMNS = {"event_landing": ["outcome"], "song_landing": ["outcome"]}
