@@ -45,8 +45,7 @@ LOADED_FILES = "loaded_event_files"
 
 def stage_event_log(wh: Warehouse, lines: DataFrame, paths: DataFrame) -> None:
     """Append every non-blank line to staging; any bad line fails the load, committing nothing."""
-    parsed = event_log.parse_lines(lines, event_log.path_targets(paths))
-    wh.append("staging_events_table", event_log.strict_rows(parsed))
+    wh.append("staging_events_table", event_log.strict_rows(lines, event_log.path_targets(paths)))
 
 
 def stage_song_files(wh: Warehouse, files: DataFrame) -> None:
@@ -54,11 +53,12 @@ def stage_song_files(wh: Warehouse, files: DataFrame) -> None:
     wh.append("staging_songs_table", song_files.strict_rows(song_files.parse_files(files)))
 
 
-def land_event_log(wh: Warehouse, lines: DataFrame, paths: DataFrame) -> None:
+def land_event_log(wh: Warehouse, lines: DataFrame, paths: DataFrame, keep_blank: bool = False) -> None:
     """Single-pass load keeping bad lines: one write split by outcome into staged rows (with
-    file_path and line_no) and quarantined lines (with the raw line and a reason)."""
+    file_path and line_no), quarantined lines (with the raw line and a reason) and, with
+    ``keep_blank``, the positions of blank lines."""
     parsed = event_log.parse_lines(lines, event_log.path_targets(paths))
-    wh.append(EVENT_LANDING, event_log.landing_rows(parsed), partition_by=["outcome"])
+    wh.append(EVENT_LANDING, event_log.landing_rows(parsed, keep_blank=keep_blank), partition_by=["outcome"])
 
 
 def _landing_part(wh: Warehouse, name: str, outcome: str) -> DataFrame:
