@@ -22,6 +22,7 @@ assumed.
 from __future__ import annotations
 
 import datetime
+import threading
 import uuid
 from dataclasses import dataclass
 from functools import reduce
@@ -63,6 +64,7 @@ class Warehouse:
         self.schemas = dict(schemas.ALL_TABLES)
         self.schemas.update(extra_schemas or {})
         self._records: list[dict] | None = None
+        self._lock = threading.RLock()
 
     # Paths and the log.
 
@@ -78,15 +80,20 @@ class Warehouse:
 
     def _log(self) -> list[dict]:
         """Commit records, oldest first. Read once per Warehouse object, then kept up to date
-        by ``commit`` (one writer per warehouse)."""
-        if self._records is None:
-            self._records = [r.asDict() for r in self.commits().orderBy("seq").collect()]
-        return self._records
+        by ``commit`` (one writer per warehouse; its threads commit one at a time)."""
+        with self._lock:
+            if self._records is None:
+                self._records = [r.asDict() for r in self.commits().orderBy("seq").collect()]
+            return list(self._records)
 
     def commit(self, pending: list[Pending], run_id: str | None = None) -> None:
         """Make ``pending`` segments visible, all in one log file."""
         if not pending:
             return
+        with self._lock:
+            self._commit(pending, run_id)
+
+    def _commit(self, pending: list[Pending], run_id: str | None) -> None:
         log = self._log()
         seq = log[-1]["seq"] if log else -1
         now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
@@ -98,7 +105,7 @@ class Warehouse:
         df = self.spark.createDataFrame([tuple(r[f.name] for f in COMMIT_SCHEMA.fields) for r in rows],
                                         COMMIT_SCHEMA)
         df.coalesce(1).write.mode("append").parquet(self._log_path())
-        log.extend(rows)
+        self._records.extend(rows)
 
     # Segments.
 

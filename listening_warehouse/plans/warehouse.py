@@ -21,6 +21,7 @@ Steps for running the warehouse day after day:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Callable
 
@@ -146,42 +147,63 @@ def _star_steps(wh: Warehouse, events: DataFrame, catalog: DataFrame, **join_opt
     ]
 
 
+def run_concurrently(tasks: list[Callable[[], None]], parallel: int) -> None:
+    """Run independent steps, up to ``parallel`` Spark jobs at a time; re-raise the first
+    failure after the others have finished."""
+    if parallel <= 1:
+        for task in tasks:
+            task()
+        return
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        errors = [f.exception() for f in futures]
+    failed = [e for e in errors if e is not None]
+    if failed:
+        raise failed[0]
+
+
 def build_star(wh: Warehouse, events: DataFrame | None = None, catalog: DataFrame | None = None,
-               **join_options) -> None:
+               parallel: int = 5, **join_options) -> None:
     """Append the five star tables, each computed from the staging tables only.
 
     Inserts append and never check for rows already present, so a second build doubles every
-    star table; fact ids continue after the largest stored id.
+    star table; fact ids continue after the largest stored id. The five tables are independent,
+    so their jobs are submitted together (``parallel`` at a time) and share the cluster.
     """
     events = events if events is not None else wh.read("staging_events_table")
     catalog = catalog if catalog is not None else wh.read("staging_songs_table")
-    for name, rows in _star_steps(wh, events, catalog, **join_options):
-        wh.append(name, rows())
+    steps = _star_steps(wh, events, catalog, **join_options)
+    run_concurrently([lambda name=name, rows=rows: wh.append(name, rows()) for name, rows in steps], parallel)
 
 
 def build_star_resumable(wh: Warehouse, run_id: str, events: DataFrame | None = None,
                          catalog: DataFrame | None = None,
-                         on_written: Callable[[str], None] | None = None, **join_options) -> list[str]:
+                         on_written: Callable[[str], None] | None = None, parallel: int = 5,
+                         **join_options) -> list[str]:
     """The star build of ``build_star`` that can be stopped anywhere and started again.
 
     Each table's rows go to a new segment and are committed together with the step name under
     ``run_id``. A restart with the same ``run_id`` skips committed steps; a step that was
     stopped mid-write is written again into a fresh segment, its partial files never being
     part of the table. ``on_written(table)`` runs after a segment is written and before its
-    commit. Returns the steps this call committed.
+    commit. Independent tables are written concurrently (``parallel`` at a time); a stop in one
+    lets the others finish. Returns the steps this call committed.
     """
     events = events if events is not None else wh.read("staging_events_table")
     catalog = catalog if catalog is not None else wh.read("staging_songs_table")
     done = wh.steps_done(run_id)
     committed = []
-    for name, rows in _star_steps(wh, events, catalog, **join_options):
-        if name in done:
-            continue
+
+    def step(name: str, rows: Callable[[], DataFrame]) -> None:
         segment = wh.write_segment(name, rows())
         if on_written is not None:
             on_written(name)
         wh.commit([Pending(name, "append", segment, step=name)], run_id)
         committed.append(name)
+
+    run_concurrently([lambda name=name, rows=rows: step(name, rows)
+                      for name, rows in _star_steps(wh, events, catalog, **join_options) if name not in done],
+                     parallel)
     return committed
 
 
