@@ -4,9 +4,9 @@
   own metadata log together with the checkpointed offsets, so after any stop and restart
   every input row is written exactly once, and readers of the folder see committed files only.
 * ``changelog``    - for update-mode results (running counts, windows, sessions): each
-  micro-batch writes the rows that changed into its own ``batch_id=<n>`` folder, replacing
-  that folder if the batch is replayed after a failure. The current result is the latest row
-  of every key (``read_changelog``), so a reader never needs the state store.
+  micro-batch's changed rows are committed under its batch id, at most once. The current
+  result is the latest row of every key (``read_changelog``), so a reader never needs the
+  state store.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..sources.tables import read_parquet_or_empty
-
 DELETED = "_deleted"
 
 
@@ -34,11 +32,32 @@ def append_files(df: DataFrame, path: str, checkpoint: str, partition_by: Sequen
     return writer.start()
 
 
+CHANGES = "changes"
+STREAM_RUN = "stream"
+
+
+def _changelog_tables(spark: SparkSession, path: str, schema: T.StructType):
+    from ..plans.tables import Warehouse
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    return Warehouse(spark, path, extra_schemas={CHANGES: full})
+
+
 def changelog(df: DataFrame, path: str, checkpoint: str, output_mode: str = "update",
               available_now: bool = True) -> StreamingQuery:
-    """Start an update-mode query writing each micro-batch's changed rows under its batch id."""
+    """Start an update-mode query writing each micro-batch's changed rows under its batch id.
+
+    Each batch's rows go to a new segment committed together with the batch id (see
+    ``plans.tables``): a batch replayed after a failure is skipped if it was committed, and a
+    partial attempt is never part of the log, so nothing has to be overwritten or deleted."""
+    from ..plans.tables import Pending
+    tables = _changelog_tables(df.sparkSession, path, df.schema)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        step = f"batch-{batch_id}"
+        if step in tables.steps_done(STREAM_RUN):
+            return
+        segment = tables.write_segment(CHANGES, batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        tables.commit([Pending(CHANGES, "append", segment, step)], STREAM_RUN)
 
     writer = (df.writeStream.outputMode(output_mode).foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -48,8 +67,7 @@ def changelog(df: DataFrame, path: str, checkpoint: str, output_mode: str = "upd
 
 def read_changelog(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     """The latest row of every key (rows flagged ``_deleted`` remove their key)."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    log = read_parquet_or_empty(spark, path, full)
+    log = _changelog_tables(spark, path, schema).read(CHANGES)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     out = latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

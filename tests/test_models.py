@@ -15,8 +15,8 @@ def test_churn_scores_rank_cancellers_first(spark, data_root):
     assert held_out_auc >= 0.7
     active = events.where(F.col("userId").isNotNull()).groupBy(F.col("userId").alias("user_id")).count() \
         .where(F.col("count") >= 50)
-    judged = scores.join(active, "user_id").withColumn("label", F.col("churned").cast("double"))
-    assert BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="churn_score").evaluate(judged) >= 0.7
+    active_scores = scores.join(active, "user_id").withColumn("label", F.col("churned").cast("double"))
+    assert BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="churn_score").evaluate(active_scores) >= 0.7
     users = events.where(F.col("userId").isNotNull()).select("userId").distinct().count()
     assert scores.count() == users
     assert scores.where((F.col("churn_score") < 0) | (F.col("churn_score") > 1)).count() == 0
