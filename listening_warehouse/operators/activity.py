@@ -257,13 +257,27 @@ def upgrade_funnel(events: DataFrame) -> DataFrame:
         F.coalesce(F.col("paid_after"), F.lit(False)).alias("paid_after"))
 
 
+def top_k_per_group(counts: DataFrame, group: str, item: str, count: str, k: int,
+                    spread: int = 64) -> DataFrame:
+    """The ``k`` items with the highest ``count`` in each group (ties by item ascending), with
+    their rank. Ranking runs first within (group, hash bucket of item), then over the at most
+    k * ``spread`` survivors of each group, so a group with very many items is ranked by many
+    tasks. Exact: an item in a group's top k is in its bucket's top k."""
+    order = [F.col(count).desc(), F.col(item).asc()]
+    bucket = F.pmod(F.xxhash64(F.col(item)), F.lit(spread))
+    first = Window.partitionBy(group, "_bucket").orderBy(*order)
+    survivors = (counts.withColumn("_bucket", bucket)
+                 .withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k))
+    final = Window.partitionBy(group).orderBy(*order)
+    ranked = survivors.withColumn("rank", F.row_number().over(final).cast("int"))
+    return ranked.where(F.col("rank") <= k).drop("_bucket", "_r")
+
+
 def top_artists_per_location(events: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most played reported artists in each listener location."""
     plays = events.where(is_play() & F.col("location").isNotNull() & F.col("artist").isNotNull())
     counts = plays.groupBy("location", "artist").agg(_count().alias("plays"))
-    w = Window.partitionBy("location").orderBy(F.col("plays").desc(), F.col("artist").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("rank") <= k).select("location", "rank", "artist", "plays")
+    return top_k_per_group(counts, "location", "artist", "plays", k).select("location", "rank", "artist", "plays")
 
 
 def listening_streaks(events: DataFrame) -> DataFrame:
