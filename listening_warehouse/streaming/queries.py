@@ -4,8 +4,8 @@ Every query keeps its progress (offsets, and state for the stateful ones) in a c
 folder on shared storage, so it can be stopped and restarted at any point; results equal the
 batch computation over everything consumed so far. None of them uses a watermark: a row is
 never dropped for arriving late, however far behind it is. State therefore grows with the
-number of windows, sessions or distinct rows seen; a production session should keep it in the
-RocksDB state store (``STATE_STORE_CONF``).
+number of windows, sessions or distinct rows seen; ``session.build_session`` keeps it in the
+RocksDB state store.
 
 Queries (start function / reader):
 
@@ -39,11 +39,6 @@ from . import sinks
 
 ship_by_value(__name__)
 
-STATE_STORE_CONF = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-}
-
 EVENT_COLUMNS = [f.name for f in schemas.STAGING_EVENTS.fields]
 
 
