@@ -165,6 +165,15 @@ class Warehouse:
         """Replace the table's rows by ``df`` (earlier segments stay on storage, unread)."""
         self.commit([Pending(name, "replace", self.write_segment(name, df), step)], run_id)
 
+    def compact(self, name: str, files: int | None = None) -> None:
+        """Rewrite the table's live segments as one segment and make it the whole table (a
+        replace commit), so reads open one folder instead of many. The old segments stay on
+        storage, no longer read. ``files`` caps the number of files written."""
+        rows = self.read(name)
+        if files:
+            rows = rows.coalesce(files)
+        self.commit([Pending(name, "replace", self.write_segment(name, rows))])
+
     def steps_done(self, run_id: str) -> set[str]:
         """Steps recorded by commits of ``run_id``."""
         return {r["step"] for r in self._log() if r["run_id"] == run_id and r["step"] is not None}

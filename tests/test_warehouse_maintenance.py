@@ -62,3 +62,20 @@ def test_song_and_artist_merges_are_idempotent_and_keyed(spark, data_root):
     assert_same_rows(_rows(wh.read("artist_dimension")), once[1])
     songs = wh.read("song_dimension")
     assert songs.count() == songs.select("song_id").distinct().count()
+
+
+def test_compaction_keeps_rows_and_later_appends(spark, data_root):
+    events = tables.listen_events(spark, f"{data_root}/odd")
+    wh = Warehouse(spark, new_work_dir(spark, "test-compact"))
+    wh.reset(["staging_events_table"])
+    day = F.floor(F.col("ts") / F.lit(86_400_000))
+    for i in range(3):
+        wh.append("staging_events_table", events.where(F.pmod(day, F.lit(3)) == i))
+    before = _rows(wh.read("staging_events_table"))
+    assert len(wh.segments("staging_events_table")) == 3
+    wh.compact("staging_events_table", files=2)
+    assert len(wh.segments("staging_events_table")) == 1
+    assert_same_rows(_rows(wh.read("staging_events_table")), before)
+    wh.append("staging_events_table", events.where(F.col("ts").isNull()))
+    reopened = Warehouse(spark, wh.root)
+    assert_same_rows(_rows(reopened.read("staging_events_table")), _rows(events))
