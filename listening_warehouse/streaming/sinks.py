@@ -65,12 +65,24 @@ def changelog(df: DataFrame, path: str, checkpoint: str, output_mode: str = "upd
     return writer.start()
 
 
-def read_changelog(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """The latest row of every key (rows flagged ``_deleted`` remove their key)."""
-    log = _changelog_tables(spark, path, schema).read(CHANGES)
-    values = [f.name for f in schema.fields if f.name not in keys]
+def _latest(log: DataFrame, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    values = [f.name for f in schema.fields if f.name not in keys] + ["batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     out = latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-    if DELETED in values:
-        out = out.where(~F.col(DELETED)).drop(DELETED)
-    return out
+    return out.where(~F.col(DELETED)) if DELETED in values else out
+
+
+def read_changelog(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """The latest row of every key (rows flagged ``_deleted`` remove their key)."""
+    out = _latest(_changelog_tables(spark, path, schema).read(CHANGES), schema, keys).drop("batch_id")
+    return out.drop(DELETED) if DELETED in schema.fieldNames() else out
+
+
+def compact_changelog(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> None:
+    """Replace the changelog by its current rows, each keeping the batch id it came from, so
+    batches committed later still win. Run it between stream runs; superseded segments stay on
+    storage, no longer read."""
+    from ..plans.tables import Pending
+    tables = _changelog_tables(spark, path, schema)
+    current = _latest(tables.read(CHANGES), schema, keys)
+    tables.commit([Pending(CHANGES, "replace", tables.write_segment(CHANGES, current))])

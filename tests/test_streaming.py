@@ -11,6 +11,7 @@ from listening_warehouse import jobs
 from listening_warehouse.reference_sql import statements
 from listening_warehouse.sources import tables
 from listening_warehouse.streaming import queries as streams
+from listening_warehouse.streaming import sinks
 from listening_warehouse.streaming import sources as stream_sources
 from listening_warehouse.streaming.queries import merge_sessions
 
@@ -24,6 +25,13 @@ STREAMS = {
     "stream_dedupe_events": (streams.dedupe_events, streams.read_deduped_events),
 }
 
+CHANGELOG_KEYS = {
+    "stream_plays_per_minute": (streams.PLAYS_PER_MINUTE, ["window_start"]),
+    "stream_artist_play_counts": (streams.ARTIST_PLAYS, ["artist"]),
+    "stream_active_users_sliding": (streams.ACTIVE_USERS, ["window_start"]),
+    "stream_session_windows": (streams.SESSION_CHANGES, ["user_id", "start_s"]),
+}
+
 
 def _parts_latest_first(events, parts=3):
     """The events cut into ``parts`` by day, latest days first, so that every later landing
@@ -46,6 +54,11 @@ def test_stream_survives_restarts(spark, data_root, name):
         query = start(stream_sources.listen_event_stream(spark, landing), out, checkpoint)
         query.awaitTermination()
         assert query.exception() is None
+        if i == 1 and name != "stream_dedupe_events":
+            # Compacting the changelog between runs changes nothing a reader sees.
+            before = sorted(map(repr, read(spark, out).collect()))
+            sinks.compact_changelog(spark, out, *CHANGELOG_KEYS[name])
+            assert sorted(map(repr, read(spark, out).collect())) == before
     got = read(spark, out)
     cols, expected = duckdb_rows(data_dir, statements()[name])
     assert got.columns == cols
