@@ -11,7 +11,9 @@ even for the hottest key.
 * ``running_count``  - running count of flagged rows within the key, in order.
 
 Keys must be non-NULL; the order (plus ``carry`` columns) should be total for results that do
-not depend on input order.
+not depend on input order. ``bucket`` is a column expression, or the name of a column of the
+input; a named bucket is kept in the output, so consecutive operators share one (key, bucket)
+partitioning instead of shuffling again.
 """
 
 from __future__ import annotations
@@ -29,7 +31,13 @@ def time_bucket(ts_col: str = "ts", width_ms: int = HOUR_MS) -> Column:
     return F.floor(F.col(ts_col) / F.lit(width_ms)).cast("long")
 
 
-def with_neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
+def _with_bucket(df: DataFrame, bucket: Column | str) -> tuple[DataFrame, str]:
+    if isinstance(bucket, str):
+        return df, bucket
+    return df.withColumn("_seq_bucket", bucket), "_seq_bucket"
+
+
+def with_neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column | str,
                   carry: Sequence[str], direction: str = "previous", prefix: str | None = None) -> DataFrame:
     """``df`` plus ``<prefix><c>`` for each ``c`` in ``carry``: the value of the previous row
     (``direction='previous'``) or next row (``'next'``) by ``order`` within ``keys``; NULL at
@@ -38,8 +46,7 @@ def with_neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
         raise ValueError("direction is 'previous' or 'next'")
     prefix = prefix if prefix is not None else ("prev_" if direction == "previous" else "next_")
     keys, order, carry = list(keys), list(order), list(carry)
-    b = "_seq_bucket"
-    based = df.withColumn(b, bucket)
+    based, b = _with_bucket(df, bucket)
     inside = Window.partitionBy(*keys, b).orderBy(*order)
     shift = F.lag if direction == "previous" else F.lead
     edge = F.row_number().over(inside) == 1 if direction == "previous" else \
@@ -59,13 +66,13 @@ def with_neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
     return joined.select(*df.columns, *out)
 
 
-def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
+def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column | str,
                   flag: str, name: str) -> DataFrame:
     """``df`` plus ``name``: the number of rows with ``flag`` true up to and including this
     row, by ``order`` within ``keys``. ``bucket`` must not decrease along ``order``."""
     keys, order = list(keys), list(order)
-    b = "_seq_bucket"
-    based = df.withColumn(b, bucket).withColumn("_f", F.when(F.col(flag), 1).otherwise(0))
+    based, b = _with_bucket(df, bucket)
+    based = based.withColumn("_f", F.when(F.col(flag), 1).otherwise(0))
     inside = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = based.withColumn("_within", F.sum("_f").over(inside))
     totals = based.groupBy(*keys, b).agg(F.sum("_f").alias("_n"))

@@ -28,11 +28,12 @@ def sessionize_by_inactivity(events: DataFrame, gap_ms: int = INACTIVITY_MS) ->
     # One row per (listener, ts): the order walk only needs distinct times.
     per_ts = rows.groupBy(F.col("userId").alias("user_id"), "ts").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.when(is_play(), 1).otherwise(0)).alias("n_plays"))
-    bucket = time_bucket("ts")
-    linked = with_neighbor(per_ts, ["user_id"], ["ts"], bucket, ["ts"])
+    # One named hour column for both ordered steps: the second reuses the first's partitioning.
+    per_ts = per_ts.withColumn("_hour", time_bucket("ts"))
+    linked = with_neighbor(per_ts, ["user_id"], ["ts"], "_hour", ["ts"])
     flagged = linked.withColumn(
         "_starts", F.col("prev_ts").isNull() | ((F.col("ts") - F.col("prev_ts")) > F.lit(gap_ms)))
-    numbered = running_count(flagged, ["user_id"], ["ts"], bucket, "_starts", "session_index")
+    numbered = running_count(flagged, ["user_id"], ["ts"], "_hour", "_starts", "session_index")
     return numbered.groupBy("user_id", F.col("session_index").cast("int").alias("session_index")).agg(
         F.min("ts").alias("start_ms"), F.max("ts").alias("end_ms"),
         F.sum("n").cast("long").alias("events"), F.sum("n_plays").cast("long").alias("plays"))
