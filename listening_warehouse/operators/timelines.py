@@ -48,11 +48,11 @@ def user_level_history(events: DataFrame) -> DataFrame:
     """
     order = ["ts", "sessionId", "itemInSession", "level"]
     rows = (events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull() & F.col("level").isNotNull())
-            .select(F.col("userId").alias("user_id"), *order).distinct())
-    bucket = time_bucket("ts")
-    linked = with_neighbor(rows, ["user_id"], order, bucket, ["level"])
+            .select(F.col("userId").alias("user_id"), *order).distinct()
+            .withColumn("_hour", time_bucket("ts")))
+    linked = with_neighbor(rows, ["user_id"], order, "_hour", ["level"])
     starts = linked.where(F.col("prev_level").isNull() | (F.col("prev_level") != F.col("level"))).drop("prev_level")
-    chained = with_neighbor(starts, ["user_id"], order, bucket, ["ts"], direction="next")
+    chained = with_neighbor(starts, ["user_id"], order, "_hour", ["ts"], direction="next")
     return chained.select(
         "user_id", "level",
         tp.start_time("ts").alias("valid_from"),
