@@ -1,0 +1,18 @@
+"""Intermediate tables in the shared work folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ..session import new_work_dir
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` under the cluster's checkpoint folder and read it back.
+
+    This cuts the lineage: what follows neither recomputes the earlier steps nor depends on
+    the executors that ran them.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
