@@ -41,20 +41,37 @@ def _tables(n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     return _cache["byte"], _cache["power"], _cache["inverse"], _cache["space"]
 
 
-def _hash_pass(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    byte, power, inverse, space = _tables(len(data) + 1)
-    edge = np.diff(np.concatenate(([True], space[data], [True])).astype(np.int8))
-    starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
+def byte_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(sums, back): ``(sums[b] - sums[a]) * back[a]`` is a hash of the bytes from a to b."""
+    byte, power, inverse, _ = _tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(byte[data] * power[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts]), starts
+    return sums, inverse
+
+
+def _hash_pass(data: np.ndarray, prefixes: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    sums, inverse = byte_sums(data)
+    space = _cache["space"]
+    edge = np.diff(np.concatenate(([True], space[data], [True])).astype(np.int8))
+    starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
+    if not prefixes:
+        return mix((sums[ends] - sums[starts]) * inverse[starts]), starts
+    found = np.zeros((len(starts), 1 + len(prefixes)), np.uint64)
+    found[:, 0] = mix((sums[ends] - sums[starts]) * inverse[starts])
+    for i, size in enumerate(prefixes, 1):
+        longer = ends - starts > size
+        found[longer, i] = mix((sums[starts[longer] + size] - sums[starts[longer]]) * inverse[starts[longer]] + np.uint64(size))
+    return found, starts
 
 
-def word_hashes(texts: list[bytes], translation: bytes | None = None) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[bytes], translation: bytes | None = None,
+                prefixes: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, offsets): text ``i`` has the words ``hashes[offsets[i]:offsets[i + 1]]``.
 
     Words are runs of bytes other than space, tab, newline, return, vertical tab and form
-    feed. ``translation`` is a 256-byte table applied first (see ``bytes.translate``).
+    feed. ``translation`` is a 256-byte table applied first (see ``bytes.translate``). With
+    ``prefixes`` each word has a row: its hash, then one for its first bytes of each given length,
+    or 0 if the word is not longer than that.
     """
     joined = b" ".join(texts) + b" "
     if translation:
@@ -67,7 +84,7 @@ def word_hashes(texts: list[bytes], translation: bytes | None = None) -> tuple[n
         end = min(at + _PASS, len(data))
         while end < len(data) and not space[data[end - 1]]:
             end += 1
-        found, where = _hash_pass(data[at:end])
+        found, where = _hash_pass(data[at:end], prefixes)
         hashes.append(found)
         starts.append(where + at)
         at = end
