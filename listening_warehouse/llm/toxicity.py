@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.shipping import ship_by_value
+from .saved import saved
 from .text_columns import with_text_column
 from .word_hashes import mix, word_hashes
 
@@ -50,28 +51,13 @@ def features(texts: list[bytes]) -> list[np.ndarray]:
     return found
 
 
-def _train(sets: list[np.ndarray], labels: np.ndarray, identity: np.ndarray, columns: int, least_share: float,
-           ridge: float, fairness: float, rounds: int = 25) -> ToxicityModel:
-    sizes = [len(s) for s in sets]
-    flat, row = np.concatenate([*sets, identity]), np.repeat(np.arange(len(sets)), sizes)
-    words, code = np.unique(flat, return_inverse=True)
-    code = code[:len(row)]
-    everywhere = np.bincount(code, minlength=len(words))
-    toxic = np.bincount(code, labels[row], minlength=len(words))
-    n, rate = len(sets), labels.mean()
-    # How far a word's share of toxic texts lies from chance, in standard deviations.
-    tell = np.abs(toxic - everywhere * rate) / np.sqrt(np.maximum(everywhere, 1) * rate * (1 - rate) + 1e-9)
-    tell[everywhere < max(3, least_share * n)] = 0
-    chosen = np.zeros(len(words), bool)
-    chosen[np.argsort(-tell, kind="stable")[:columns]] = True
-    chosen &= tell > 4
-    chosen[np.searchsorted(words, identity)] = True
-    column = np.cumsum(chosen) - 1
-    kept = chosen[code]
-    x = np.zeros((n, int(chosen.sum()) + 1), np.float32)
-    x[row[kept], column[code[kept]]] = 1
+def _train(sets: list[np.ndarray], labels: np.ndarray, words: np.ndarray, identity: np.ndarray, ridge: float,
+           fairness: float, rounds: int = 25) -> ToxicityModel:
+    """Fit by Newton steps. ``sets`` hold members of ``words`` (sorted)."""
+    x = np.zeros((len(sets), len(words) + 1), np.float32)
+    x[np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.searchsorted(words, np.concatenate(sets))] = 1
     x[:, -1] = 1
-    terms = column[np.searchsorted(words, identity)]
+    terms = np.searchsorted(words, identity)
     # Swapping term s of a text for term t changes its score by w[s] - w[t].
     penalty = np.zeros((x.shape[1], x.shape[1]))
     for s in terms:
@@ -82,7 +68,7 @@ def _train(sets: list[np.ndarray], labels: np.ndarray, identity: np.ndarray, col
                 penalty[[s, t], [t, s]] -= swapped
     penalty[np.arange(x.shape[1] - 1), np.arange(x.shape[1] - 1)] += ridge
     w = np.zeros(x.shape[1])
-    w[-1] = np.log((labels.sum() + 0.5) / (n - labels.sum() + 0.5))
+    w[-1] = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         slope = x.T @ (p - labels) + penalty @ w
@@ -91,7 +77,7 @@ def _train(sets: list[np.ndarray], labels: np.ndarray, identity: np.ndarray, col
         w -= np.clip(step, -4, 4)
         if np.abs(step).max() < 1e-4:
             break
-    return ToxicityModel(words[chosen], w[:-1], float(w[-1]))
+    return ToxicityModel(words, w[:-1], float(w[-1]))
 
 
 def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", id_column: str = "doc_id",
@@ -105,18 +91,26 @@ def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: s
     usable = labelled.where(F.col(label_column).isNotNull())
     share = min(1.0, max_rows / max(usable.count(), 1))
     sample = usable.where(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
-    rows = with_text_column(sample.select(F.col(label_column).cast("double").alias("label"), F.col(text_column).alias("text")),
-                            "text", "words", T.ArrayType(T.LongType()),
-                            lambda texts: [f.view(np.int64) for f in features(texts)]).select("label", "words").toArrow()
+    told = saved(with_text_column(sample.select(F.col(label_column).cast("double").alias("label"), F.col(text_column).alias("text")),
+                                  "text", "words", T.ArrayType(T.LongType()),
+                                  lambda texts: [f.view(np.int64) for f in features(texts)]).select("label", "words"), "features")
+    n, toxic = told.agg(F.count(F.lit(1)), F.sum("label")).first()
     identity = np.unique(word_hashes([t.encode() for t in identity_terms], _WORDS)[0])
-    labels = rows["label"].to_numpy()
-    if len(rows) == 0 or labels.min() == labels.max():
-        mean = labels.mean() if len(rows) else 0.0
-        return ToxicityModel(identity, np.zeros(len(identity)), 4.0 * (2 * mean - 1))
+    if not n or toxic in (0, n):
+        return ToxicityModel(identity, np.zeros(len(identity)), 4.0 * (2 * (toxic or 0) / max(n, 1) - 1))
+    # How far a feature's share of toxic texts lies from chance, in standard deviations.
+    rate = toxic / n
+    tell = F.abs(F.col("toxic") - F.col("n") * rate) / F.sqrt(F.col("n") * F.lit(rate * (1 - rate)))
+    counts = told.select("label", F.explode("words").alias("word")).groupBy("word") \
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic")).where(F.col("n") >= max(3, least_share * n))
+    telling = counts.withColumn("tell", tell).where("tell > 4").orderBy(F.desc("tell"), "word").limit(columns).collect()
+    words = np.union1d(np.array([r["word"] for r in telling], np.int64).view(np.uint64), identity)
+    used = F.array(*[F.lit(int(w)) for w in words.view(np.int64)])
+    rows = told.select("label", F.array_intersect("words", used).alias("words")).toArrow()
     flat = rows["words"].combine_chunks()
     ends = np.cumsum(flat.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)
     sets = np.split(flat.flatten().to_numpy().view(np.uint64), ends[:-1])
-    return _train(sets, labels, identity, columns, least_share, ridge, fairness)
+    return _train(sets, rows["label"].to_numpy(), words, identity, ridge, fairness)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text", name: str = "score") -> DataFrame:
