@@ -359,10 +359,9 @@ def approx_heavy_hitter_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_events_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """5% of free-level and 1% of paid-level events, drawn per stored row from a fixed seed."""
-    events = tables.read_with_position(spark, data_dir, "listen_events")
-    sample = sketches.sample_events_by_level(events, seed=42, identity=[F.col("_file"), F.col("_row")])
-    return sample.drop("_file", "_row")
+    """5% of free-level and 1% of paid-level events, drawn from a fixed seed by what each row holds, so
+    the sample does not depend on how the table is stored."""
+    return sketches.sample_events_by_level(_events(spark, data_dir), seed=42)
 
 
 # Streams: each runs until its input is consumed, then its current result is read back.

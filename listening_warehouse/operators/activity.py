@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ..functions import timeparts as tp
 from ..plans.reports import top_k
-from .joins import DEFAULT_BROADCAST_ROWS, row_count_at_most
 
 PLAY = "NextSong"
 
@@ -34,14 +33,6 @@ def _listeners() -> Column:
     return F.countDistinct("userId")
 
 
-def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join, broadcasting ``small`` only when its row count is checked to be within bounds."""
-    if row_count_at_most(small, broadcast_rows):
-        small = F.broadcast(small)
-    return big.join(small, on, how)
-
-
 def artist_play_counts(events: DataFrame) -> DataFrame:
     """Plays and distinct listeners per reported artist name."""
     plays = events.where(is_play() & F.col("artist").isNotNull())
@@ -171,7 +162,7 @@ def song_match_rate(events: DataFrame, catalog: DataFrame) -> DataFrame:
     per_title = plays.groupBy(tp.event_date("ts").alias("date"), "song").agg(_count().alias("n"))
     titles = catalog.where(F.col("title").isNotNull()).select(F.col("title").alias("song")).distinct() \
         .withColumn("_known", F.lit(True))
-    joined = join_checked(per_title, titles, "song", "left")
+    joined = per_title.join(titles, "song", "left")
     agg = joined.groupBy("date").agg(
         F.sum("n").cast("long").alias("plays"),
         F.sum(F.when(F.col("_known"), F.col("n")).otherwise(0)).cast("long").alias("matched"))
@@ -188,10 +179,10 @@ def unmatched_play_titles(events: DataFrame, catalog: DataFrame, k: int = 20) ->
     plays = events.where(is_play() & F.col("song").isNotNull())
     counts = plays.groupBy("song").agg(_count().alias("plays"))
     titles = catalog.where(F.col("title").isNotNull()).select(F.col("title").alias("song")).distinct()
-    unmatched = join_checked(counts, titles, "song", "left_anti")
+    unmatched = counts.join(titles, "song", "left_anti")
     loose = catalog.where(F.col("title").isNotNull()).select(_loose(F.col("title")).alias("_key")).distinct() \
         .withColumn("near_match", F.lit(True))
-    flagged = join_checked(unmatched.withColumn("_key", _loose(F.col("song"))), loose, "_key", "left")
+    flagged = unmatched.withColumn("_key", _loose(F.col("song"))).join(loose, "_key", "left")
     result = flagged.select("song", "plays", F.coalesce(F.col("near_match"), F.lit(False)).alias("near_match"))
     return top_k(result, ["song"], "plays", k)
 
@@ -227,7 +218,7 @@ def churned_users(events: DataFrame) -> DataFrame:
     cancels = users.where((F.col("page") == "Cancellation Confirmation") & F.col("ts").isNotNull()) \
         .groupBy("userId").agg(F.min(F.struct("ts", "level")).alias("_first"))
     cancels = cancels.select("userId", F.col("_first.ts").alias("cancel_ms"), F.col("_first.level").alias("level"))
-    joined = join_checked(users.select("userId", "ts", "page", "registration"), cancels, "userId")
+    joined = users.select("userId", "ts", "page", "registration").join(cancels, "userId")
     per_user = joined.groupBy("userId", "cancel_ms", "level").agg(
         F.min("registration").alias("_reg"),
         F.sum(F.when(is_play() & (F.col("ts") < F.col("cancel_ms")), 1).otherwise(0)).cast("long").alias("plays_before"))
@@ -241,7 +232,7 @@ def upgrade_funnel(events: DataFrame) -> DataFrame:
     """Per listener who opened the Upgrade page: was free then, submitted, and paid later."""
     rows = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()).select("userId", "ts", "page", "level")
     first = rows.where(F.col("page") == "Upgrade").groupBy("userId").agg(F.min("ts").alias("first_view_ms"))
-    joined = join_checked(rows, first, "userId")
+    joined = rows.join(first, "userId")
     fv = F.col("first_view_ms")
     flags = joined.groupBy("userId", "first_view_ms").agg(
         F.max((F.col("page") == "Submit Upgrade") & (F.col("ts") >= fv)).alias("submitted"),

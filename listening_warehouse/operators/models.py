@@ -11,7 +11,6 @@
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
@@ -26,10 +25,9 @@ from pyspark.sql import functions as F
 from ..functions import timeparts as tp
 from ..functions.keys import dense_ids
 from ..session import checkpoint_root
-from .activity import is_play, join_checked
+from .activity import is_play
 from .sketches import uniform_from_hash
 
-log = logging.getLogger(__name__)
 
 CANCEL_PAGES = ["Cancel", "Cancellation Confirmation"]
 # App pages whose share of a listener's events describes how they use the app.
@@ -84,7 +82,10 @@ def churn_labels(events: DataFrame) -> DataFrame:
         F.max(F.col("page") == F.lit("Cancellation Confirmation")).alias("churned"))
 
 
-def churn_scores(events: DataFrame, train_share: float = 0.7, seed: int = 7) -> tuple[DataFrame, float]:
+METRICS_VIEW = "churn_prediction_metrics"
+
+
+def churn_scores(events: DataFrame, train_share: float = 0.7, seed: int = 7) -> tuple[DataFrame, float | None]:
     """((user_id, churned, churn_score) for every listener, held-out ROC AUC)."""
     labels = churn_labels(events)
     data = labels.join(listener_features(events), "user_id", "left").na.fill(0.0) \
@@ -96,14 +97,15 @@ def churn_scores(events: DataFrame, train_share: float = 0.7, seed: int = 7) ->
     ]).fit(data.where(in_train))
     scored = model.transform(data).withColumn("churn_score", vector_to_array("probability")[1])
     held_out = scored.where(~in_train)
-    auc = float("nan")
+    auc = None
     if held_out.select("label").distinct().count() == 2:
         auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="churn_score",
                                             metricName="areaUnderROC").evaluate(held_out)
-    log.info("churn model held-out ROC AUC: %.4f", auc)
+    # Readable by name in the session; null when the held-out listeners all have one label.
+    events.sparkSession.createDataFrame([(auc,)], "held_out_roc_auc double").createOrReplaceTempView(METRICS_VIEW)
     result = scored.select(
         F.col("user_id").cast("int").alias("user_id"), "churned",
-        F.col("churn_score").cast("double").alias("churn_score", metadata={"held_out_roc_auc": auc}))
+        F.col("churn_score").cast("double").alias("churn_score"))
     return result, auc
 
 
@@ -138,7 +140,7 @@ def song_recommendations(events: DataFrame, catalog: DataFrame, k: int = 10, ran
         .agg(F.count(F.lit(1)).alias("plays"))
     songs = catalog.where(F.col("title").isNotNull() & F.col("song_id").isNotNull()) \
         .select("title", "song_id").distinct()
-    matched = join_checked(per_title, songs, "title").groupBy("user_id", "song_id").agg(F.sum("plays").alias("plays"))
+    matched = per_title.join(songs, "title").groupBy("user_id", "song_id").agg(F.sum("plays").alias("plays"))
     index = dense_ids(catalog.where(F.col("song_id").isNotNull()).select("song_id").distinct(), "item")
     ratings = matched.join(index, "song_id").select("user_id", F.col("item").cast("int").alias("item"),
                                                     F.col("plays").cast("float").alias("plays"))

@@ -23,7 +23,7 @@ FACT_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id", "sessi
                 "location", "user_agent"]
 
 
-def songplays(events: DataFrame, catalog: DataFrame, **join_options) -> DataFrame:
+def songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Song-play fact rows without ids (see ``with_songplay_ids``)."""
     left = events.select(
         tp.start_time("ts").alias("start_time"),
@@ -35,7 +35,7 @@ def songplays(events: DataFrame, catalog: DataFrame, **join_options) -> DataFram
         F.col("song").alias("_song"),
     )
     right = catalog.select(F.col("title").alias("_title"), "song_id", "artist_id")
-    joined = joins.left_join_balanced(left, right, "_song", "_title", **join_options)
+    joined = joins.left_join_balanced(left, right, "_song", "_title")
     return joined.select(*FACT_COLUMNS)
 
 

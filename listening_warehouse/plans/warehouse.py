@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import dimensions, star
-from ..operators.joins import DEFAULT_BROADCAST_ROWS, row_count_at_most
 from ..sources import event_log, song_files
 from . import reports
 from .tables import Pending, Warehouse
@@ -100,18 +99,21 @@ def song_quarantine(wh: Warehouse) -> DataFrame:
     return song_files.refine_reason(bad.select("file_path", "body", "reason"))
 
 
-def load_new_event_files(wh: Warehouse, lines: DataFrame, paths: DataFrame,
-                         broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> None:
+def load_new_event_files(wh: Warehouse, lines: DataFrame, paths: DataFrame) -> None:
     """Load every log file not loaded before, whatever its landing time, exactly once.
 
     The landed rows (staged, quarantined and blank, split by outcome) and the per-file record
     in ``loaded_event_files`` are committed together, so a run stopped before its commit leaves
-    no trace and a rerun loads the same files again; files already recorded are skipped.
+    no trace and a rerun loads the same files again; files already recorded are skipped. New files
+    are found from the paths alone, only their range of paths is read, and without any nothing is
+    written.
     """
     loaded = wh.read(LOADED_FILES).select("file_path")
-    if row_count_at_most(loaded, broadcast_rows):
-        loaded = F.broadcast(loaded)
-    fresh = lines.join(loaded, "file_path", "left_anti")
+    first, last = lines.select("file_path").distinct().join(loaded, "file_path", "left_anti") \
+        .agg(F.min("file_path"), F.max("file_path")).first()
+    if first is None:
+        return
+    fresh = lines.where(F.col("file_path").between(first, last)).join(loaded, "file_path", "left_anti")
     parsed = event_log.parse_lines(fresh, event_log.path_targets(paths))
     landing = wh.write_segment(EVENT_LANDING, event_log.landing_rows(parsed, keep_blank=True),
                                partition_by=["outcome"])

@@ -30,16 +30,6 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df
 
 
-def read_with_position(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like ``read``, plus ``_file`` and ``_row``: the file each row came from and its index
-    in that file. Together they identify a stored row whatever the partitioning."""
-    raw = spark.read.parquet(table_path(data_dir, name))
-    declared = _DECLARED.get(name)
-    cols = [raw[f.name].cast(f.dataType).alias(f.name) for f in declared.fields] if declared \
-        else [raw[c] for c in raw.columns]
-    return raw.select(*cols, raw["_metadata.file_name"].alias("_file"), raw["_metadata.row_index"].alias("_row"))
-
-
 def listen_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "listen_events")
 

@@ -99,9 +99,13 @@ def test_time_dimension_ignores_session_zone(spark, zone):
 def test_balanced_join_paths_agree(spark):
     events, catalog = events_df(spark), catalog_df(spark)
     plain = sorted(map(repr, star.songplays(events, catalog).collect()))
-    # No broadcast, every title hot: the salted shuffle join gives the same rows.
-    salted = star.songplays(events, catalog, broadcast_rows=0, hot_rows=1, salt_buckets=3, null_spread=4)
-    assert sorted(map(repr, salted.collect())) == plain
+    # Without a broadcast, the shuffled join gives the same rows.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = star.songplays(events, catalog)
+        assert sorted(map(repr, shuffled.collect())) == plain
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_rebuild_without_reset_doubles_the_star(spark):

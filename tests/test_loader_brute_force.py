@@ -11,6 +11,8 @@ from listening_warehouse import jobs, schemas
 INT_RANGE = {"int": (-(2 ** 31), 2 ** 31 - 1), "bigint": (-(2 ** 63), 2 ** 63 - 1)}
 KINDS = {"IntegerType()": "int", "LongType()": "bigint", "DoubleType()": "double", "StringType()": "string"}
 
+from listening_warehouse.sources import event_log
+
 
 class Bad(Exception):
     pass
@@ -29,7 +31,7 @@ def coerce(value, kind):
         return None
     if kind == "string":
         return value if isinstance(value, str) else json.dumps(value, separators=(",", ":"))
-    if value == "":
+    if value == "" and kind != "double":
         return None
     text = _number_text(value)
     try:
@@ -99,3 +101,13 @@ def test_song_file_load_matches_python_parser(spark, data_root, dataset):
     assert set(got) == set(expected)
     differ = [k for k in got if got[k] != expected[k]]
     assert not differ, [(k, got[k], expected[k]) for k in differ[:3]]
+
+
+@pytest.mark.parametrize("text, fault", [
+    # Made-up lines that lenient JSON readers accept.
+    ('{"song":"a\tb"}', "invalid"), ("{'userId':5}", "invalid"), ('{"length":"12.5f"}', "bad_value"), ('{"length":"0x1p3"}', "bad_value"),
+    ('{"length":"NaN"}', "bad_value"), ('{"length":"Infinity"}', "bad_value"), ('{"length":""}', "bad_value"), ('{"userId":""}', None),
+    ('{"userId":5.0000000000001}', "bad_value"), ('{"userId":5.0}', None), ("\u00a0\u3000", "blank"), ("[1]", "not_object"), ("{}", None)])
+def test_lines_only_a_lenient_reader_takes(spark, text, fault):
+    lines = spark.createDataFrame([("log_data/a.json", 1, text)], "file_path string, line_no int, line string")
+    assert event_log.parse_lines(lines, event_log.default_targets()).first()["_fault"] == fault
