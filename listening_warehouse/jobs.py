@@ -97,6 +97,20 @@ def plays_by_release_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.plays_by_release_decade(_events(spark, data_dir), _catalog(spark, data_dir))
 
 
+def hourly_traffic_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hourly_traffic_by_level(_events(spark, data_dir), _catalog(spark, data_dir))
+
+
+def top_artists_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    catalog = _catalog(spark, data_dir)
+    return reports.top_artists_by_week(_events(spark, data_dir), catalog, star.artists(catalog))
+
+
+def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows of each stored star build that lack their time or artist row."""
+    return reports.star_integrity(*[tables.read(spark, data_dir, name) for name in ("star_songplays", "star_artists", "star_times")])
+
+
 # Raw loads and the warehouse pipeline. Each run writes under a fresh folder.
 
 def _warehouse(spark: SparkSession, label: str) -> Warehouse:
@@ -288,6 +302,14 @@ def listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.listening_streaks(_events(spark, data_dir))
 
 
+def identify_played_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.identify_played_songs(_events(spark, data_dir), _catalog(spark, data_dir))
+
+
+def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.peak_concurrent_plays(_events(spark, data_dir))
+
+
 # Keeping the warehouse up to date.
 
 def merge_user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -408,6 +430,12 @@ def stream_artist_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.read_artist_play_counts(spark, out)
 
 
+def stream_song_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream-match-rate")
+    _run(streams.song_match_rate(_event_stream(spark, data_dir), _catalog(spark, data_dir), out, checkpoint))
+    return streams.read_song_match_rate(spark, out)
+
+
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = _stream_dirs(spark, "stream-dedupe")
     _run(streams.dedupe_events(_event_stream(spark, data_dir), out, checkpoint))

@@ -289,3 +289,43 @@ def listening_streaks(events: DataFrame) -> DataFrame:
         F.col("_best.len").cast("int").alias("longest_streak_days"),
         F.date_add(F.lit("1970-01-01").cast("date"), F.negative(F.col("_best.neg_start")).cast("int")).alias("streak_start"),
         F.col("_days").cast("int").alias("play_days"))
+
+
+def identify_played_songs(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each play with the one catalog record it most likely was: same title and artist (case and outer
+    white space aside), closest in length, then smallest song and artist id.
+
+    A popular song is looked up once for each way it was reported, not once for each play."""
+    plays = events.where(is_play()).select(
+        F.col("userId").alias("user_id"), F.col("sessionId").alias("session_id"),
+        F.col("itemInSession").alias("item_in_session"), "ts", "song", "artist", "length")
+    reported = ["song", "artist", "length"]
+    asked = plays.select(*reported).distinct().select(*reported, _loose(F.col("song")).alias("_title"), _loose(F.col("artist")).alias("_name"))
+    records = catalog.select(_loose(F.col("title")).alias("_title"), _loose(F.col("artist_name")).alias("_name"),
+                             "duration", "song_id", "artist_id").distinct()
+    gap = F.abs(F.col("duration") - F.col("length"))
+    best = asked.join(records, ["_title", "_name"]).groupBy(*reported).agg(
+        F.min(F.struct(gap.isNull().alias("unknown"), gap.alias("gap"), "song_id", "artist_id")).alias("_best"))
+    found = best.select(*[F.col(c).alias(f"_{c}") for c in reported], "_best.song_id", "_best.artist_id")
+    same = (F.col("song") == F.col("_song")) & (F.col("artist") == F.col("_artist")) & F.col("length").eqNullSafe(F.col("_length"))
+    return plays.join(found, same, "left").select(*plays.columns, "song_id", "artist_id")
+
+
+def peak_concurrent_plays(events: DataFrame) -> DataFrame:
+    """Per UTC date: the most songs playing in one second, and the first such second.
+
+    Starts and ends are summed per second first, so a day's running total has at most 86,400 rows."""
+    finite = (F.col("length") >= 1) & (F.col("length") < float("inf"))
+    plays = dedupe_events(events.where(is_play() & F.col("ts").isNotNull() & finite)) \
+        .select(tp.epoch_seconds("ts").alias("start"), F.floor("length").cast("long").alias("seconds")) \
+        .withColumn("end", F.col("start") + F.col("seconds"))
+    day = F.lit(86_400)
+    parts = plays.withColumn("day", F.explode(F.sequence(F.floor(F.col("start") / day), F.floor((F.col("end") - 1) / day))))
+    begin, stop = F.greatest("start", F.col("day") * day), F.least("end", (F.col("day") + 1) * day)
+    changes = parts.select("day", F.inline(F.array(
+        F.struct(begin.alias("second"), F.lit(1).alias("change")), F.struct(stop.alias("second"), F.lit(-1).alias("change")))))
+    running = F.sum("change").over(Window.partitionBy("day").orderBy("second"))
+    totals = changes.groupBy("day", "second").agg(F.sum("change").alias("change")).withColumn("plays", running)
+    peaks = totals.groupBy("day").agg(F.max(F.struct("plays", (-F.col("second")).alias("before"))).alias("peak"))
+    time = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' - peak.before * INTERVAL '1' SECOND")
+    return peaks.select(F.date_from_unix_date(F.col("day").cast("int")).alias("date"), F.col("peak.plays").alias("peak_plays"), time.alias("peak_time"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from functools import reduce
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import timeparts as tp
@@ -133,6 +133,25 @@ def top_hours_from_staging(events: DataFrame, catalog: DataFrame, k: int = 5) ->
     return top_k(counts.withColumnRenamed("n", "songplay_count"), ["hour"], "songplay_count", k)
 
 
+def hourly_traffic_by_level(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Fact rows per subscription level and hour of day, all hours kept."""
+    counts = fact_rows_by(_dated(events), catalog, {"level": F.col("level"), "hour": tp.hour(tp.start_time("ts")).cast("int")})
+    return counts.withColumnRenamed("n", "songplay_count")
+
+
+def top_artists_by_week(events: DataFrame, catalog: DataFrame, artists: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` most played artist names of each ISO week, ranked as ``top_artists`` ranks them."""
+    week = ["iso_year", "iso_week"]
+    st = tp.start_time("ts")
+    dated = _dated(events).select("song", tp.iso_week_year(st).alias("iso_year"), tp.iso_week(st).cast("int").alias("iso_week"))
+    per_artist = count_join(dated, catalog, ["song"], ["title"], left_by=week, right_by=["artist_id"])
+    counts = count_join(per_artist, artists, ["artist_id"], ["artist_id"], left_by=week, right_by=["name"],
+                        name="songplay_count", left_weight="n")
+    order = Window.partitionBy(*week).orderBy(F.desc("songplay_count"), F.asc_nulls_last("name"))
+    return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
+        .select(*week, "rank", F.col("name").alias("artist_name"), "songplay_count")
+
+
 def top_weekdays_from_staging(events: DataFrame, catalog: DataFrame, k: int = 7) -> DataFrame:
     st = tp.start_time("ts")
     counts = fact_rows_by(_dated(events), catalog, {"weekday": tp.weekday(st).cast("int")})
@@ -150,3 +169,21 @@ def plays_by_release_decade(events: DataFrame, catalog: DataFrame) -> DataFrame:
     decade = F.when(y.isNull() | (y == 0), F.lit(None)).otherwise(y - (y % F.lit(10))).cast("int")
     counts = matched_fact_rows_by(events, catalog, [decade], ["decade"])
     return counts.withColumnRenamed("n", "songplay_count")
+
+
+def star_integrity(songplays: DataFrame, artists: DataFrame, times: DataFrame) -> DataFrame:
+    """Per star build: fact rows, and how many lack the time row or the artist row they name.
+
+    Fact rows are counted before each join and again after it, so neither a popular artist nor the
+    many rows without one meet in one task."""
+    facts = songplays.groupBy("build_id", "start_time", "artist_id").agg(F.count(F.lit(1)).alias("n"))
+    held_times = times.select("build_id", "start_time").distinct().withColumn("_time", F.lit(True))
+    held_artists = artists.select("build_id", "artist_id").distinct().withColumn("_artist", F.lit(True))
+    no_time = F.col("start_time").isNotNull() & F.col("_time").isNull()
+    timed = facts.join(held_times, ["build_id", "start_time"], "left").groupBy("build_id", "artist_id").agg(
+        F.sum("n").alias("n"), F.sum(F.when(no_time, F.col("n")).otherwise(0)).alias("no_time"))
+    no_artist = F.col("artist_id").isNotNull() & F.col("_artist").isNull()
+    return timed.join(held_artists, ["build_id", "artist_id"], "left").groupBy("build_id").agg(
+        F.sum("n").alias("songplays"), F.sum("no_time").alias("missing_time"),
+        F.sum(F.when(no_artist, F.col("n")).otherwise(0)).alias("missing_artist"),
+        F.sum(F.when(no_artist, F.col("n")).otherwise(F.col("no_time"))).alias("incomplete"))

@@ -15,6 +15,7 @@ Queries (start function / reader):
 * ``session_windows`` - per-listener sessions closed by 30 minutes of silence;
 * ``artist_play_counts`` - running plays per reported artist;
 * ``dedupe_events`` - each distinct event row once;
+* ``song_match_rate`` - plays per date whose title is in the catalog;
 * ``active_users_sliding`` - exact distinct listeners per 1-hour window every 15 minutes.
 """
 
@@ -122,6 +123,23 @@ def read_active_users_sliding(spark: SparkSession, out: str) -> DataFrame:
     return sinks.read_changelog(spark, out, ACTIVE_USERS, ["window_start"])
 
 
+MATCH_RATES = T.StructType([T.StructField("date", T.DateType()), T.StructField("plays", T.LongType()),
+                            T.StructField("matched", T.LongType())])
+
+
+def song_match_rate(events: DataFrame, catalog: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Plays per date and how many have a title of the catalog, which is complete from the start."""
+    titles = catalog.where(F.col("title").isNotNull()).select(F.col("title").alias("song")).distinct().withColumn("_known", F.lit(1))
+    plays = events.where(is_play() & F.col("ts").isNotNull()).select(tp.event_date("ts").alias("date"), "song")
+    counts = plays.join(titles, "song", "left").groupBy("date").agg(F.count(F.lit(1)).alias("plays"), F.count("_known").alias("matched"))
+    return sinks.changelog(counts, out, checkpoint)
+
+
+def read_song_match_rate(spark: SparkSession, out: str) -> DataFrame:
+    rates = sinks.read_changelog(spark, out, MATCH_RATES, ["date"])
+    return rates.withColumn("match_rate", F.col("matched") / F.col("plays"))
+
+
 # Deduplication.
 
 def dedupe_events(events: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
