@@ -6,6 +6,13 @@
 
 DATA_DIR holds one Parquet dataset per input table. Written tables go under the session's
 ``spark.checkpoint.dir`` (a temporary folder on a local master).
+
+A warehouse that stays between commands, loaded from folders of JSON files:
+
+    python -m listening_warehouse reset WAREHOUSE                        empty its seven tables
+    python -m listening_warehouse load WAREHOUSE EVENTS SONGS MAPPING    stage both folders, build the star
+    python -m listening_warehouse report WAREHOUSE                       row counts, top artists and hours
+    python -m listening_warehouse sql WAREHOUSE "SELECT ..."             query the tables by name
 """
 
 from __future__ import annotations
@@ -33,6 +40,13 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir")
     run.add_argument("-n", "--rows", type=int, default=20)
     sub.add_parser("list", help="list the job names")
+    for command, more, about in (
+            ("reset", [], "empty the seven tables of a warehouse folder"),
+            ("load", ["events", "songs", "mapping"], "load folders of JSON files and build the star"),
+            ("report", [], "row counts, top artists and top hours"), ("sql", ["statement"], "query the tables by name")):
+        lasting = sub.add_parser(command, help=about)
+        for name in ["warehouse", *more]:
+            lasting.add_argument(name)
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -51,6 +65,15 @@ def main(argv: list[str] | None = None) -> int:
         warehouse.run_etl(wh, tables.read(spark, args.data_dir, "event_log_lines"),
                           tables.read(spark, args.data_dir, "event_json_paths"),
                           tables.read(spark, args.data_dir, "song_files"), show=True)
+    elif args.command != "run":
+        wh = Warehouse(spark, args.warehouse)
+        if args.command == "reset":
+            wh.reset()
+        elif args.command == "load":
+            warehouse.load_json_folders(wh, args.events, args.songs, args.mapping)
+        else:
+            wh.register()
+            (warehouse.summary(spark) if args.command == "report" else spark.sql(args.statement)).show(1000, truncate=False)
     else:
         getattr(jobs, args.job)(spark, args.data_dir).show(args.rows, truncate=False)
     return 0

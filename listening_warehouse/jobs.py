@@ -335,8 +335,8 @@ def merge_artist_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert one majority row per artist id (merged twice: the rerun is a no-op)."""
     wh = _warehouse(spark, "merge-artists")
     catalog = _catalog(spark, data_dir)
-    warehouse.merge_artists(wh, catalog)
-    warehouse.merge_artists(wh, catalog)
+    warehouse.merge_artists(wh, catalog, "catalog")
+    warehouse.merge_artists(wh, catalog, "catalog")
     return wh.read("artist_dimension")
 
 

@@ -72,28 +72,36 @@ def chosen_songs(catalog: DataFrame) -> DataFrame:
                          F.col("_min._k5").alias("year"), F.col("_min._k7").alias("duration"))
 
 
-def _majority(catalog: DataFrame, values: list[tuple[str, str]], keep: Column) -> DataFrame:
-    """Per artist_id the most frequent value tuple among rows where ``keep`` holds; ties go to
-    the smallest tuple. ``values`` maps source column -> output name."""
-    counted = (catalog.where(keep)
-               .groupBy("artist_id", *[F.col(s).alias(n) for s, n in values])
-               .agg(F.count(F.lit(1)).alias("_n")))
-    best = counted.groupBy("artist_id").agg(
-        F.min(F.struct(F.negative(F.col("_n")).alias("_neg"), *[F.col(n) for _, n in values])).alias("_best"))
-    return best.select("artist_id", *[F.col(f"_best.{n}").alias(n) for _, n in values])
-
-
-def majority_artists(catalog: DataFrame) -> DataFrame:
-    """One row per artist_id: majority name, majority non-empty location and majority
-    non-NULL coordinate pair, each NULL when the artist has no such value."""
-    ids = catalog.where(F.col("artist_id").isNotNull()).select("artist_id").distinct()
-    names = _majority(catalog, [("artist_name", "name")], F.col("artist_name").isNotNull())
-    places = _majority(catalog, [("artist_location", "location")],
-                       F.col("artist_location").isNotNull() & (F.col("artist_location") != ""))
-    coords = _majority(catalog, [("artist_latitude", "lattitude"), ("artist_longitude", "longitude")],
-                       F.col("artist_latitude").isNotNull() & F.col("artist_longitude").isNotNull())
-    joined = ids.join(names, "artist_id", "left").join(places, "artist_id", "left").join(coords, "artist_id", "left")
-    return joined.select("artist_id", "name", "location", "lattitude", "longitude")
+def artist_values(catalog: DataFrame) -> DataFrame:
+    """How many records give each artist_id a name, a non-empty location and a pair of coordinates.
+    A row of kind 'id' stands for the artist itself, who may have none of them."""
+    def value(kind: str, text: Column, latitude: Column, longitude: Column, given: Column) -> Column:
+        return F.when(given, F.struct(F.lit(kind).alias("kind"), text.cast("string").alias("value"),
+                                      latitude.cast("double").alias("lattitude"), longitude.cast("double").alias("longitude")))
+    name, place = F.col("artist_name"), F.col("artist_location")
+    latitude, longitude, none = F.col("artist_latitude"), F.col("artist_longitude"), F.lit(None)
+    values = F.array_compact(F.array(
+        value("id", none, none, none, F.lit(True)), value("name", name, none, none, name.isNotNull()),
+        value("location", place, none, none, place != ""),
+        value("coordinates", none, latitude, longitude, latitude.isNotNull() & longitude.isNotNull())))
+    return catalog.where(F.col("artist_id").isNotNull()).select("artist_id", F.inline(values)) \
+        .groupBy("artist_id", "kind", "value", "lattitude", "longitude").agg(F.count(F.lit(1)).alias("records"))
+
+
+def add_artist_values(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    return current.unionByName(incoming).groupBy("artist_id", "kind", "value", "lattitude", "longitude") \
+        .agg(F.sum("records").alias("records"))
+
+
+def majority_artists(values: DataFrame) -> DataFrame:
+    """One row per artist_id: the most frequent name, location and pair of coordinates, ties to the
+    smallest, each NULL when the artist has none."""
+    def first(kind: str, *columns: str) -> Column:
+        return F.min(F.when(F.col("kind") == kind, F.struct(F.negative("records").alias("_n"), *columns))).alias(f"_{kind}")
+    best = values.groupBy("artist_id").agg(
+        first("name", "value"), first("location", "value"), first("coordinates", "lattitude", "longitude"))
+    return best.select("artist_id", F.col("_name.value").alias("name"), F.col("_location.value").alias("location"),
+                       "_coordinates.lattitude", "_coordinates.longitude")
 
 
 def replace_by_key(current: DataFrame, incoming: DataFrame, key: str) -> DataFrame:

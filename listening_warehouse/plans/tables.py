@@ -178,6 +178,12 @@ class Warehouse:
         """Steps recorded by commits of ``run_id``."""
         return {r["step"] for r in self._log() if r["run_id"] == run_id and r["step"] is not None}
 
+    def register(self, names=None) -> None:
+        """Make the given tables (default: the seven warehouse tables) readable by name in this session.
+        The names show what is committed now; register again after later writes."""
+        for name in names or schemas.WAREHOUSE_TABLES:
+            self.read(name).createOrReplaceTempView(name)
+
     def row_counts(self, names=None) -> DataFrame:
         from . import reports
         return reports.row_counts({n: self.read(n) for n in (names or schemas.WAREHOUSE_TABLES)})

@@ -15,6 +15,7 @@ Steps for running the warehouse day after day:
 * ``load_new_event_files`` - exactly-once incremental load of newly landed log files;
 * ``build_star_resumable`` - a star build that a restart completes without doubling rows;
 * ``append_songplays``  - fact rows for a new batch of staged events, ids continuing;
+* ``refresh_songplays`` - match stored facts with catalog records that arrived later;
 * ``extend_time``       - add only unseen event seconds to the time table;
 * ``merge_users`` / ``merge_songs`` / ``merge_artists`` - upserts of one-row-per-key dimensions.
 """
@@ -23,14 +24,15 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import dimensions, star
-from ..sources import event_log, song_files
+from ..sources import event_log, json_folders, song_files
 from . import reports
 from .tables import Pending, Warehouse
 
@@ -53,6 +55,22 @@ def stage_song_files(wh: Warehouse, files: DataFrame) -> None:
     wh.append("staging_songs_table", song_files.strict_rows(song_files.parse_files(files)))
 
 
+def stage_all(wh: Warehouse, lines: DataFrame, paths: DataFrame, files: DataFrame) -> None:
+    """Both strict loads in one commit: a bad line or file leaves both staging tables as they were."""
+    events = event_log.strict_rows(lines, event_log.path_targets(paths))
+    songs = song_files.strict_rows(song_files.parse_files(files))
+    wh.commit([Pending(name, "append", wh.write_segment(name, rows))
+               for name, rows in (("staging_events_table", events), ("staging_songs_table", songs))])
+
+
+def load_json_folders(wh: Warehouse, events: str, songs: str, mapping: str) -> None:
+    """Stage every JSON record below the folders ``events`` and ``songs`` and build the star from them.
+    ``mapping`` is the file that lists the event columns' JSON paths."""
+    stage_all(wh, json_folders.event_lines(wh.spark, events), json_folders.path_mapping(wh.spark, mapping),
+              json_folders.song_records(wh.spark, songs))
+    build_star(wh)
+
+
 def land_event_log(wh: Warehouse, lines: DataFrame, paths: DataFrame, keep_blank: bool = False) -> None:
     """Single-pass load keeping bad lines: one write split by outcome into staged rows (with
     file_path and line_no), quarantined lines (with the raw line and a reason) and, with
@@ -255,10 +273,19 @@ def merge_songs(wh: Warehouse, catalog: DataFrame) -> None:
     wh.overwrite("song_dimension", merged)
 
 
-def merge_artists(wh: Warehouse, catalog: DataFrame) -> None:
-    """Upsert one majority row per artist id into ``artist_dimension``."""
-    merged = dimensions.replace_by_key(wh.read("artist_dimension"), dimensions.majority_artists(catalog), "artist_id")
-    wh.overwrite("artist_dimension", merged)
+def merge_artists(wh: Warehouse, catalog: DataFrame, batch_id: str) -> bool:
+    """Upsert one majority row per artist id into ``artist_dimension``.
+
+    Majorities are taken over the records of all batches, whose counts are kept in ``artist_values``. A
+    batch already merged is skipped. Returns whether it was merged."""
+    run_id = "artist-batches"
+    if batch_id in wh.steps_done(run_id):
+        return False
+    counts = wh.write_segment("artist_values", dimensions.add_artist_values(wh.read("artist_values"), dimensions.artist_values(catalog)))
+    written = wh.spark.read.schema(schemas.ARTIST_VALUES).parquet(f"{wh.path('artist_values')}/{counts}")
+    artists = wh.write_segment("artist_dimension", dimensions.majority_artists(written))
+    wh.commit([Pending("artist_values", "replace", counts), Pending("artist_dimension", "replace", artists, batch_id)], run_id)
+    return True
 
 
 def user_dimension(wh: Warehouse) -> DataFrame:
@@ -274,6 +301,46 @@ def insight(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
             reports.top_hours(songplays, wh.read("time_table")))
 
 
+def summary(spark: SparkSession) -> DataFrame:
+    """(report, item, row_count): row counts, top artists and top hours of the registered tables."""
+    counts = reports.row_counts({name: spark.table(name) for name in schemas.WAREHOUSE_TABLES})
+    songplays = spark.table("songplay_table")
+    parts = {"row_counts": counts, "top_artists": reports.top_artists(songplays, spark.table("artist_table")),
+             "top_hours": reports.top_hours(songplays, spark.table("time_table"))}
+    return reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("report"), F.col(df.columns[0]).cast("string").alias("item"), F.col(df.columns[1]).alias("row_count"))
+        for name, df in parts.items()])
+
+
+def refresh_songplays(wh: Warehouse, records: DataFrame, part_id: str) -> bool:
+    """Match stored fact rows with newly arrived catalog ``records`` and add those to the staged catalog.
+
+    Every staged event gains a fact row for each new record of its title. If it had no match before,
+    its fact row without a song goes. All other fact rows keep their ids. Both tables are committed
+    together with ``part_id``, so applying a part again changes nothing. Returns whether it was applied.
+    """
+    run_id = "catalog-parts"
+    if part_id in wh.steps_done(run_id):
+        return False
+    facts, events = wh.read("songplay_table"), wh.read("staging_events_table")
+    known = wh.read("staging_songs_table").select(F.col("title").alias("song"))
+    touched = events.join(records.select(F.col("title").alias("song")), "song", "left_semi")
+    event = ["start_time", "user_id", "level", "session_id", "location", "user_agent"]
+    matched = star.songplays(touched.join(known, "song", "left_anti"), records.limit(0)).groupBy(*event).agg(F.count(F.lit(1)).alias("_gone"))
+    # Fact rows without a song do not name their title: of rows that are equal but for their id, as many
+    # go as events of that description found their first match.
+    unmatched = facts.where(F.col("song_id").isNull() & F.col("artist_id").isNull())
+    same = reduce(lambda a, b: a & b, [unmatched[c].eqNullSafe(matched[c]) for c in event])
+    order = Window.partitionBy(*[unmatched[c] for c in event]).orderBy("songplay_id")
+    gone = unmatched.join(matched, same).select("songplay_id", "_gone", F.row_number().over(order).alias("_n")) \
+        .where(F.col("_n") <= F.col("_gone")).select("songplay_id")
+    kept = facts.join(gone, "songplay_id", "left_anti")
+    added = star.with_songplay_ids(star.songplays(touched, records), next_songplay_id(wh))
+    wh.commit([Pending("songplay_table", "replace", wh.write_segment("songplay_table", kept.unionByName(added)), part_id),
+               Pending("staging_songs_table", "append", wh.write_segment("staging_songs_table", records))], run_id)
+    return True
+
+
 @dataclass
 class EtlResult:
     counts: DataFrame

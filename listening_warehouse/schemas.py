@@ -63,6 +63,8 @@ USERS_LATEST = _struct(
 USERS_LATEST_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level", "last_seen"]
 SONGS_BY_ID = SONGS
 ARTISTS_BY_ID = ARTISTS
+# How many catalog records gave an artist each name, location and pair of coordinates.
+ARTIST_VALUES = _struct(("artist_id", S), ("kind", S), ("value", S), ("lattitude", D), ("longitude", D), ("records", L))
 
 # Raw event files already loaded by incremental loads, with their line outcomes.
 LOADED_FILES = _struct(("file_path", S), ("loaded_rows", L), ("rejected_lines", L))
@@ -103,6 +105,7 @@ ALL_TABLES.update({
     "user_dimension": USERS_LATEST,
     "song_dimension": SONGS_BY_ID,
     "artist_dimension": ARTISTS_BY_ID,
+    "artist_values": ARTIST_VALUES,
 })
 
 # Tables stored split by these columns (the landing tables by outcome).

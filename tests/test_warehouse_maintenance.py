@@ -54,16 +54,26 @@ def test_song_and_artist_merges_are_idempotent_and_keyed(spark, data_root):
     catalog = tables.song_catalog(spark, f"{data_root}/odd")
     wh = Warehouse(spark, new_work_dir(spark, "test-merge-catalog"))
     warehouse.merge_songs(wh, catalog)
-    warehouse.merge_artists(wh, catalog)
+    warehouse.merge_artists(wh, catalog, "catalog")
     once = (_rows(wh.read("song_dimension")), _rows(wh.read("artist_dimension")))
     warehouse.merge_songs(wh, catalog)
-    warehouse.merge_artists(wh, catalog)
+    warehouse.merge_artists(wh, catalog, "catalog")
     assert_same_rows(_rows(wh.read("song_dimension")), once[0])
     assert_same_rows(_rows(wh.read("artist_dimension")), once[1])
     songs = wh.read("song_dimension")
     assert songs.count() == songs.select("song_id").distinct().count()
 
 
+def test_artist_majorities_do_not_depend_on_batch_split(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    catalog = tables.song_catalog(spark, data_dir)
+    wh = Warehouse(spark, new_work_dir(spark, "test-merge-artists"))
+    half = F.pmod(F.xxhash64(*catalog.columns), F.lit(2)) == 0
+    for batch, rows in (("a", catalog.where(half)), ("b", catalog.where(~half)), ("a", catalog.where(half))):
+        warehouse.merge_artists(wh, rows, batch)
+    assert_same_rows(_rows(wh.read("artist_dimension")), _rows(jobs.merge_artist_dimension(spark, data_dir)))
+
+
 def test_compaction_keeps_rows_and_later_appends(spark, data_root):
     events = tables.listen_events(spark, f"{data_root}/odd")
     wh = Warehouse(spark, new_work_dir(spark, "test-compact"))
