@@ -86,17 +86,22 @@ METRICS_VIEW = "churn_prediction_metrics"
 
 
 def churn_scores(events: DataFrame, train_share: float = 0.7, seed: int = 7) -> tuple[DataFrame, float | None]:
-    """((user_id, churned, churn_score) for every listener, held-out ROC AUC)."""
+    """((user_id, churned, churn_score) for every listener, held-out ROC AUC).
+
+    A listener without any event that may count as a feature would be known by just that, so such
+    listeners neither train nor test the model and score the churn rate of those who train it."""
     labels = churn_labels(events)
-    data = labels.join(listener_features(events), "user_id", "left").na.fill(0.0) \
+    data = labels.join(listener_features(events).withColumn("known", F.lit(True)), "user_id", "left").na.fill(0.0) \
         .withColumn("label", F.col("churned").cast("double"))
     in_train = uniform_from_hash(seed, F.col("user_id")) < F.lit(train_share)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=60, maxDepth=6, seed=seed),
-    ]).fit(data.where(in_train))
-    scored = model.transform(data).withColumn("churn_score", vector_to_array("probability")[1])
-    held_out = scored.where(~in_train)
+    ]).fit(data.where(in_train & F.col("known")))
+    rate = data.where(in_train & F.col("known")).agg(F.avg("label")).first()[0]
+    scored = model.transform(data).withColumn(
+        "churn_score", F.when(F.col("known"), vector_to_array("probability")[1]).otherwise(F.lit(rate)))
+    held_out = scored.where(~in_train & F.col("known"))
     auc = None
     if held_out.select("label").distinct().count() == 2:
         auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="churn_score",

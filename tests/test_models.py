@@ -22,6 +22,14 @@ def test_churn_scores_rank_cancellers_first(spark, data_root):
     assert scores.where((F.col("churn_score") < 0) | (F.col("churn_score") > 1)).count() == 0
 
 
+def test_listeners_with_cancellation_rows_only_all_score_the_churn_rate(spark, data_root):
+    events = tables.listen_events(spark, f"{data_root}/sf0.01")
+    cancelled = events.where(F.col("page") == "Cancellation Confirmation")
+    silent = cancelled.withColumn("userId", F.col("userId") + 1_000_000)
+    scores, _ = models.churn_scores(events.unionByName(silent))
+    assert scores.where(F.col("user_id") > 1_000_000).select("churn_score").distinct().count() == 1
+
+
 def test_every_listener_gets_one_segment(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     segments = jobs.user_segments(spark, data_dir)
