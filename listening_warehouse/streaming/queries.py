@@ -21,25 +21,17 @@ Queries (start function / reader):
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from .. import schemas
 from ..functions import timeparts as tp
-from ..functions.shipping import ship_by_value
 from ..operators.activity import is_play
 from ..sources import event_log
 from . import sinks
 
-ship_by_value(__name__)
-
 EVENT_COLUMNS = [f.name for f in schemas.STAGING_EVENTS.fields]
 
 
@@ -155,77 +147,43 @@ def read_deduped_events(spark: SparkSession, out: str) -> DataFrame:
 # Sessions.
 
 SESSION_GAP_SECONDS = 30 * 60
-SESSION_CHANGES = T.StructType([
+ACTIVITY = T.StructType([
     T.StructField("user_id", T.IntegerType()),
-    T.StructField("start_s", T.LongType()),
+    T.StructField("slot", T.LongType()),
+    T.StructField("first_s", T.LongType()),
     T.StructField("last_s", T.LongType()),
     T.StructField("events", T.LongType()),
-    T.StructField(sinks.DELETED, T.BooleanType()),
-])
-SESSION_STATE = T.StructType([
-    T.StructField("starts", T.ArrayType(T.LongType())),
-    T.StructField("lasts", T.ArrayType(T.LongType())),
-    T.StructField("counts", T.ArrayType(T.LongType())),
 ])
 
 
-def merge_sessions(starts: np.ndarray, lasts: np.ndarray, counts: np.ndarray,
-                   gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge intervals (start, last, count) sorted or not into sessions: an interval starting
-    ``gap`` or more after the running session's last time opens a new session."""
-    order = np.lexsort((lasts, starts))
-    starts, lasts, counts = starts[order], lasts[order], counts[order]
-    reach = np.maximum.accumulate(lasts)
-    opens = np.ones(len(starts), dtype=bool)
-    opens[1:] = starts[1:] - reach[:-1] >= gap
-    ids = np.cumsum(opens) - 1
-    n = int(ids[-1]) + 1 if len(ids) else 0
-    out_starts = starts[opens]
-    out_lasts = np.zeros(n, dtype=np.int64)
-    np.maximum.at(out_lasts, ids, lasts)
-    out_counts = np.zeros(n, dtype=np.int64)
-    np.add.at(out_counts, ids, counts)
-    return out_starts, out_lasts, out_counts
-
-
-def _update_sessions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (user_id,) = key
-    if state.exists:
-        old_starts, old_lasts, old_counts = (np.asarray(v, dtype=np.int64) for v in state.get)
-    else:
-        old_starts = old_lasts = old_counts = np.zeros(0, dtype=np.int64)
-    times = np.concatenate([b["start_s"].to_numpy(dtype=np.int64) for b in batches])
-    starts, lasts, counts = merge_sessions(
-        np.concatenate([old_starts, times]), np.concatenate([old_lasts, times]),
-        np.concatenate([old_counts, np.ones(len(times), dtype=np.int64)]), SESSION_GAP_SECONDS)
-    state.update((starts.tolist(), lasts.tolist(), counts.tolist()))
-    old = set(zip(old_starts.tolist(), old_lasts.tolist(), old_counts.tolist()))
-    changed = [(s, la, c) for s, la, c in zip(starts.tolist(), lasts.tolist(), counts.tolist()) if (s, la, c) not in old]
-    gone = set(old_starts.tolist()) - set(starts.tolist())
-    rows = [(user_id, s, la, c, False) for s, la, c in changed] + [(user_id, s, s, 0, True) for s in sorted(gone)]
-    yield pd.DataFrame(rows, columns=[f.name for f in SESSION_CHANGES.fields]).astype(
-        {"user_id": "int32", "start_s": "int64", "last_s": "int64", "events": "int64"})
-
-
 def session_windows(events: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Per-listener sessions: a new one at each event 30 minutes or more after the previous.
+    """Per-listener activity, from which ``read_session_windows`` tells the sessions.
 
-    State per listener is the list of its sessions; a late event may extend a session or join
-    two. Each micro-batch emits only sessions that changed, and a deletion for every session
-    start a merge made disappear."""
+    State is the first and last event and the count of each listener and aligned half hour. Events
+    within one half hour are always less than 30 minutes apart, so they share a session whatever
+    arrives later. A batch updates only the half hours it touches, and a busy listener's events
+    are combined before the shuffle and spread over tasks by time."""
+    second = F.expr("ts div 1000")
     rows = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()).select(
-        F.col("userId").alias("user_id"), F.expr("ts div 1000").alias("start_s"))
-    changes = rows.groupBy("user_id").applyInPandasWithState(
-        _update_sessions, SESSION_CHANGES, SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
-    return sinks.changelog(changes, out, checkpoint)
+        F.col("userId").alias("user_id"), (second - F.pmod(second, F.lit(SESSION_GAP_SECONDS))).alias("slot"), second.alias("second"))
+    activity = rows.groupBy("user_id", "slot").agg(
+        F.min("second").alias("first_s"), F.max("second").alias("last_s"), F.count(F.lit(1)).alias("events"))
+    return sinks.changelog(activity, out, checkpoint)
 
 
 def read_session_windows(spark: SparkSession, out: str) -> DataFrame:
-    """user_id, session_start, session_end (last event + 30 minutes), events."""
-    current = sinks.read_changelog(spark, out, SESSION_CHANGES, ["user_id", "start_s"])
+    """user_id, session_start, session_end (last event + 30 minutes), events. A session starts 30
+    minutes or more after the listener's previous event."""
+    activity = sinks.read_changelog(spark, out, ACTIVITY, ["user_id", "slot"])
+    # A listener has at most one row per half hour of the calendar.
+    in_time = Window.partitionBy("user_id").orderBy("slot")
+    silence = F.col("first_s") - F.lag("last_s").over(in_time)
+    starts = activity.withColumn("_starts", F.coalesce(silence >= SESSION_GAP_SECONDS, F.lit(True)).cast("int"))
+    sessions = starts.withColumn("_session", F.sum("_starts").over(in_time)).groupBy("user_id", "_session").agg(
+        F.min("first_s").alias("start_s"), F.max("last_s").alias("last_s"), F.sum("events").alias("events"))
     seconds = F.expr("INTERVAL '1' SECOND")
     epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    return current.select(
+    return sessions.select(
         "user_id",
         (epoch + F.col("start_s") * seconds).alias("session_start"),
         (epoch + (F.col("last_s") + F.lit(SESSION_GAP_SECONDS)) * seconds).alias("session_end"),

@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-DELETED = "_deleted"
-
 
 def append_files(df: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = (),
                  available_now: bool = True) -> StreamingQuery:
@@ -68,14 +66,12 @@ def changelog(df: DataFrame, path: str, checkpoint: str, output_mode: str = "upd
 def _latest(log: DataFrame, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     values = [f.name for f in schema.fields if f.name not in keys] + ["batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    out = latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-    return out.where(~F.col(DELETED)) if DELETED in values else out
+    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
 def read_changelog(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """The latest row of every key (rows flagged ``_deleted`` remove their key)."""
-    out = _latest(_changelog_tables(spark, path, schema).read(CHANGES), schema, keys).drop("batch_id")
-    return out.drop(DELETED) if DELETED in schema.fieldNames() else out
+    """The latest row of every key."""
+    return _latest(_changelog_tables(spark, path, schema).read(CHANGES), schema, keys).drop("batch_id")
 
 
 def compact_changelog(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> None:

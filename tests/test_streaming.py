@@ -3,17 +3,15 @@
 import os
 import tempfile
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from listening_warehouse import jobs
+from listening_warehouse import jobs, schemas
 from listening_warehouse.reference_sql import statements
 from listening_warehouse.sources import tables
 from listening_warehouse.streaming import queries as streams
 from listening_warehouse.streaming import sinks
 from listening_warehouse.streaming import sources as stream_sources
-from listening_warehouse.streaming.queries import merge_sessions
 
 from .oracle import assert_same_rows, duckdb_rows
 
@@ -29,7 +27,7 @@ CHANGELOG_KEYS = {
     "stream_plays_per_minute": (streams.PLAYS_PER_MINUTE, ["window_start"]),
     "stream_artist_play_counts": (streams.ARTIST_PLAYS, ["artist"]),
     "stream_active_users_sliding": (streams.ACTIVE_USERS, ["window_start"]),
-    "stream_session_windows": (streams.SESSION_CHANGES, ["user_id", "start_s"]),
+    "stream_session_windows": (streams.ACTIVITY, ["user_id", "slot"]),
 }
 
 
@@ -86,17 +84,24 @@ def test_stream_event_log_matches_quarantining_load(spark, data_root):
     assert bad.count() == lines.count() - got.count() - lines.where(F.col("line").rlike(r"^\s*$")).count()
 
 
-def test_merge_sessions_joins_sessions_bridged_by_a_late_event():
-    gap = 1800
-    # Two sessions 50 minutes apart ...
-    starts, lasts, counts = merge_sessions(np.array([0, 600, 3600]), np.array([0, 600, 3600]),
-                                           np.array([1, 1, 1]), gap)
-    assert starts.tolist() == [0, 3600] and lasts.tolist() == [600, 3600] and counts.tolist() == [2, 1]
-    # ... joined by a late event 25 minutes after the first one's end.
-    starts, lasts, counts = merge_sessions(np.append(starts, 2100), np.append(lasts, 2100),
-                                           np.append(counts, 1), gap)
-    assert starts.tolist() == [0] and lasts.tolist() == [3600] and counts.tolist() == [4]
-    # Exactly 30 minutes of silence opens a new session.
-    starts, _, _ = merge_sessions(np.array([0, 1800]), np.array([0, 1800]), np.array([1, 1]), gap)
-    assert starts.tolist() == [0, 1800]
+def test_late_event_joins_two_sessions(spark):
+    work = tempfile.mkdtemp(prefix="stream-sessions-test-")
+    os.makedirs(f"{work}/landing")
 
+    def land(name, rows):
+        events = spark.createDataFrame(rows, "userId int, second long")
+        columns = [F.col("userId") if f.name == "userId" else (F.col("second") * 1000).alias("ts") if f.name == "ts"
+                   else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.STAGING_EVENTS.fields]
+        events.select(*columns).coalesce(1).write.parquet(f"{work}/landing/{name}")
+        streams.session_windows(stream_sources.listen_event_stream(spark, f"{work}/landing"),
+                                f"{work}/out", f"{work}/checkpoint").awaitTermination()
+        start = F.unix_seconds(F.col("session_start").cast("timestamp"))
+        end = F.unix_seconds(F.col("session_end").cast("timestamp"))
+        return sorted(tuple(r) for r in streams.read_session_windows(spark, f"{work}/out").select("user_id", start, end, "events").collect())
+
+    # Listener 1 pauses for 50 minutes, listener 2 for exactly 30, listener 3 for a second less, before 1970 too.
+    got = land("first", [(1, 0), (1, 600), (1, 3600), (2, 0), (2, 1800), (3, -1799), (3, 0), (3, 1799)])
+    rest = [(2, 0, 1800, 1), (2, 1800, 3600, 1), (3, -1799, 3599, 3)]
+    assert got == [(1, 0, 2400, 2), (1, 3600, 5400, 1), *rest]
+    # An event 25 minutes after the first session's end joins both.
+    assert land("late", [(1, 2100)]) == [(1, 0, 5400, 4), *rest]
