@@ -159,20 +159,19 @@ def stage_song_files_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
     return warehouse.landed_songs(wh)
 
 
+def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return event_log.parse_lines(_lines(spark, data_dir), event_log.path_targets(_paths(spark, data_dir)))
+
+
 def event_line_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log file: lines, and how many are blank, malformed, multiple, not_object,
-    bad_value or loaded. The lines are parsed once, into a landing table, and counted there."""
-    wh = _warehouse(spark, "line-validation")
-    warehouse.land_event_log(wh, _lines(spark, data_dir), _paths(spark, data_dir), keep_blank=True)
-    return event_log.validation_report(wh.read(warehouse.EVENT_LANDING))
+    bad_value or loaded."""
+    return event_log.validation_report(_parsed_lines(spark, data_dir))
 
 
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log file: events from earlier days and how late the file landed."""
-    wh = _warehouse(spark, "late-events")
-    lines = _lines(spark, data_dir)
-    warehouse.land_event_log(wh, lines, _paths(spark, data_dir))
-    return event_log.late_event_report(warehouse.landed_events(wh), lines)
+    return event_log.late_event_report(_parsed_lines(spark, data_dir))
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -216,7 +216,7 @@ def churned_users(events: DataFrame) -> DataFrame:
     """Listeners who cancelled: when, their level then, tenure and plays before cancelling."""
     users = events.where(F.col("userId").isNotNull())
     cancels = users.where((F.col("page") == "Cancellation Confirmation") & F.col("ts").isNotNull()) \
-        .groupBy("userId").agg(F.min(F.struct("ts", "level")).alias("_first"))
+        .groupBy("userId").agg(F.min(F.struct("ts", F.col("level").isNull().alias("_unknown"), "level")).alias("_first"))
     cancels = cancels.select("userId", F.col("_first.ts").alias("cancel_ms"), F.col("_first.level").alias("level"))
     joined = users.select("userId", "ts", "page", "registration").join(cancels, "userId")
     per_user = joined.groupBy("userId", "cancel_ms", "level").agg(
@@ -232,20 +232,15 @@ def upgrade_funnel(events: DataFrame) -> DataFrame:
     """Per listener who opened the Upgrade page: was free then, submitted, and paid later."""
     rows = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()).select("userId", "ts", "page", "level")
     first = rows.where(F.col("page") == "Upgrade").groupBy("userId").agg(F.min("ts").alias("first_view_ms"))
-    joined = rows.join(first, "userId")
-    fv = F.col("first_view_ms")
-    flags = joined.groupBy("userId", "first_view_ms").agg(
-        F.max((F.col("page") == "Submit Upgrade") & (F.col("ts") >= fv)).alias("submitted"),
-        F.max((F.col("level") == "paid") & (F.col("ts") > fv)).alias("paid_after"))
-    at_ts = joined.where(F.col("ts") <= fv).groupBy("userId", "ts").agg(
-        F.max(F.col("level") == "free").alias("_free"))
-    latest = at_ts.groupBy("userId").agg(F.max(F.struct("ts", "_free")).alias("_last")) \
-        .select("userId", F.col("_last._free").alias("was_free"))
-    return flags.join(latest, "userId", "left").select(
-        F.col("userId").alias("user_id"), "first_view_ms",
-        F.coalesce(F.col("was_free"), F.lit(False)).alias("was_free"),
-        F.coalesce(F.col("submitted"), F.lit(False)).alias("submitted"),
-        F.coalesce(F.col("paid_after"), F.lit(False)).alias("paid_after"))
+    view = F.col("first_view_ms")
+
+    def any_row(condition: Column) -> Column:
+        return F.coalesce(F.max(condition), F.lit(False))
+    # The view itself is the latest row up to that time, so only rows of the same time can tell the level then.
+    return rows.join(first, "userId").groupBy(F.col("userId").alias("user_id"), "first_view_ms").agg(
+        any_row((F.col("level") == "free") & (F.col("ts") == view)).alias("was_free"),
+        any_row((F.col("page") == "Submit Upgrade") & (F.col("ts") >= view)).alias("submitted"),
+        any_row((F.col("level") == "paid") & (F.col("ts") > view)).alias("paid_after"))
 
 
 def top_k_per_group(counts: DataFrame, group: str, item: str, count: str, k: int,
