@@ -119,14 +119,16 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, tables: i
     cells, and ``block`` bounds both sides of one cell.
     """
     spread = F.col("vector")
-    own = vectors.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).cast("array<double>").alias("vector"),
+    # Single-precision vectors stay so between tasks, which halves the shuffle; all sums are in double precision.
+    stored = "array<float>" if vectors.select(vector_column).dtypes[0][1] == "array<float>" else "array<double>"
+    own = vectors.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).cast(stored).alias("vector"),
                          F.coalesce(is_query, F.lit(False)).alias("is_query")) \
         .where(F.col("vec_id").isNotNull() & usable(spread)).withColumn("dims", F.size("vector")) \
         .dropDuplicates(["vec_id", "vector"])
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, v: s + v * v))
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, v: s + v.cast("double") * v.cast("double")))
     spans = own.groupBy("dims").agg(F.min(length).alias("least"), F.max(length).alias("most")).collect()
     longest = {r["dims"]: r["most"] for r in spans if r["least"] < 0.999 * r["most"]}
-    filed = saved(own.mapInPandas(_file(tables, longest), "vec_id long, vector array<double>, is_query boolean, "
+    filed = saved(own.mapInPandas(_file(tables, longest), f"vec_id long, vector {stored}, is_query boolean, "
                                   "dims int, buckets array<int>"), "buckets")
     # Of equal vectors only the k + 1 smallest ids can be among the nearest of any query.
     alike = Window.partitionBy("vector").orderBy("vec_id")
