@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from .spans import located
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,512}(?![A-Za-z0-9+/_=-])"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+(?![A-Za-z0-9+/_=-])"
 _WORD_PARTS = (r"(?i)the|and|ing|ion|ent|ver|der|ich|que|con|est|ere|all|our|ment|able|file|test|data|name|user|page|"
                r"image|version|index|main|release|build|config")
 _SECRET_WORDS = r"(?i)(?:token|secret|passw|api.?key|auth|credential|private.?key|bearer)[^A-Za-z]*$"

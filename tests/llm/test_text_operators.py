@@ -136,6 +136,12 @@ def test_secret_forest_drops_commit_ids(spark):
     assert [(r.doc_id, r.start, r.end) for r in secret_scan.scan_secrets(docs, model).collect()] == [(1, 11, 51)]
 
 
+def test_long_tokens_are_candidates(spark):
+    long = hashlib.sha256(b"x").hexdigest() * 2000  # a made-up token
+    docs = spark.createDataFrame([(1, f'token = "{long[:513]}" y'), (2, long), (3, long[:15])], "doc_id long, text string")
+    assert sorted((r.doc_id, r.start, r.end) for r in secret_scan.find_candidates(docs).collect()) == [(1, 9, 522), (2, 0, 128_000)]
+
+
 @pytest.mark.parametrize("name", ["documents", "conversations"])
 def test_tables_with_odd_rows_run(spark, odd, name):
     table = spark.read.parquet(f"{odd}/{name}.parquet")
