@@ -4,6 +4,8 @@ A hash table rotates unit vectors pseudo-randomly (three rounds of random signs
 Hadamard transform) and files each under its nearest signed axis. A query looks into the
 buckets of its nearest axes in every table and ranks what lies there by the exact inner
 product (Andoni and others, "Practical and Optimal LSH for Angular Distance", 2015).
+Vectors of all lengths are filed by direction alone. As every vector in a bucket is scored,
+a long one is found as surely as a short one of the same direction.
 
 Buckets meet their queries in cells of bounded size: a bucket or a set of queries beyond the
 bound is cut into blocks and every block of one meets every block of the other, so nothing is
@@ -49,34 +51,26 @@ def nearest_axes(unit: np.ndarray, table: int, probes: int) -> np.ndarray:
     return np.argsort(-sides, axis=1, kind="stable")[:, :probes]
 
 
-def _directions(x: np.ndarray, longest: float, asks: bool) -> np.ndarray:
-    """Unit vectors whose angles order like inner products. If lengths differ (``longest`` is
-    not 0), one more coordinate fills each point up to the longest length."""
-    length = np.linalg.norm(x, axis=1, keepdims=True)
-    if not longest:
-        return x / length
-    if asks:
-        return np.hstack((x / length, np.zeros_like(length)))
-    return np.hstack((x / longest, np.sqrt(np.maximum(0.0, 1.0 - (length / longest) ** 2))))
+def _directions(x: np.ndarray) -> np.ndarray:
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _file(tables: int, longest: dict[int, float]):
+def _file(tables: int):
     """The bucket of each vector in every table."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for dims, part in batch.groupby("dims"):
-                point = _directions(np.stack(part["vector"]).astype(np.float64), longest.get(int(dims), 0.0), False)
+            for _, part in batch.groupby("dims"):
+                point = _directions(np.stack(part["vector"]).astype(np.float64))
                 own = np.stack([nearest_axes(point, t, 1)[:, 0] for t in range(tables)], axis=1)
                 yield part.assign(buckets=list(own))
     return run
 
 
-def _best(k: int, probes: int, longest: dict[int, float]):
+def _best(k: int, probes: int):
     """The best ``k`` points of one cell for each of its queries."""
     def run(key: tuple, points: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(points) and len(queries):
-            dims, table = int(key[0]), int(key[1])
             points = points.sort_values("bucket", kind="stable")
             ids, bucket = points["vec_id"].to_numpy(), points["bucket"].to_numpy()
             x = np.stack(points["vector"]).astype(np.float64)
@@ -84,7 +78,7 @@ def _best(k: int, probes: int, longest: dict[int, float]):
             for at in range(0, len(queries), 256):
                 part = queries.iloc[at:at + 256]
                 asked, q = part["vec_id"].to_numpy(), np.stack(part["vector"]).astype(np.float64)
-                looks = nearest_axes(_directions(q, longest.get(dims, 0.0), True), table, probes)
+                looks = nearest_axes(_directions(q), int(key[1]), probes)
                 rough = np.full((len(q), len(x)), -np.inf)
                 for axis, a, b in zip(axes, starts, [*starts[1:], len(x)]):
                     who = np.flatnonzero((looks == axis).any(axis=1))
@@ -125,10 +119,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, tables: i
                          F.coalesce(is_query, F.lit(False)).alias("is_query")) \
         .where(F.col("vec_id").isNotNull() & usable(spread)).withColumn("dims", F.size("vector")) \
         .dropDuplicates(["vec_id", "vector"])
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, v: s + v.cast("double") * v.cast("double")))
-    spans = own.groupBy("dims").agg(F.min(length).alias("least"), F.max(length).alias("most")).collect()
-    longest = {r["dims"]: r["most"] for r in spans if r["least"] < 0.999 * r["most"]}
-    filed = saved(own.mapInPandas(_file(tables, longest), f"vec_id long, vector {stored}, is_query boolean, "
+    filed = saved(own.mapInPandas(_file(tables), f"vec_id long, vector {stored}, is_query boolean, "
                                   "dims int, buckets array<int>"), "buckets")
     # Of equal vectors only the k + 1 smallest ids can be among the nearest of any query.
     alike = Window.partitionBy("vector").orderBy("vec_id")
@@ -150,7 +141,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, tables: i
     cell = [*key, "point_block", "query_block"]
     found = cells(points, "point_blocks", "query_blocks").groupBy(*cell) \
         .cogroup(cells(queries, "query_blocks", "point_blocks").groupBy(*cell)) \
-        .applyInPandas(_best(k, probes, longest), "query_id long, vec_id long, score double")
+        .applyInPandas(_best(k, probes), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")

@@ -52,6 +52,26 @@ def test_nearest_vectors_with_ties_odd_rows_and_a_clashing_column(spark):
     assert nearest_vectors(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_nearest_vectors_of_different_lengths(spark):
+    rng = np.random.default_rng(6)
+    unit = rng.normal(size=(1000, 64))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    outlier = np.ones(1000)
+    outlier[7] = 10
+    for lengths in (outlier, np.exp(0.3 * rng.normal(size=1000))):
+        vectors = unit * lengths[:, None]
+        df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        got = {}
+        for r in nearest_vectors(df, F.col("vec_id") % 20 == 0).collect():
+            got.setdefault(r.query_id, set()).add(r.vec_id)
+        hits = 0
+        for q in range(0, 1000, 20):
+            order = [int(i) for i in np.argsort(-(vectors @ vectors[q])) if i != q]
+            hits += len(got[q] & set(order[:20]))
+            assert len(got[q]) == 20
+        assert hits / (50 * 20) > 0.9, hits
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rnd = random.Random(2)
     base = [rnd.choice("abcdefghijklmnop") + str(rnd.randrange(40)) for _ in range(120)]
