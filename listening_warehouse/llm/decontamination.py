@@ -4,8 +4,10 @@ A passage of m bytes that occurs with at most e edits keeps m - q + 1 - q e of i
 they all lie within e diagonals of one another (the q-gram lemma). A scan counts the q-grams that
 a text shares with each benchmark item in overlapping bands of diagonals; bands that reach the
 bound are aligned, within the band only, and kept if the alignment needs at most e edits.
+Short items must occur word for word.
 
-Texts are compared in lower case with each run of blanks and ASCII punctuation as one blank.
+Texts are compared without regard to case, in any script, with each run of blanks and ASCII
+punctuation as one blank.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import types as T
 from ..functions.shipping import ship_by_value
 from .text_columns import with_text_column
 from .toxicity import _WORDS
-from .word_hashes import mix
+from .word_hashes import mix, word_hashes
 
 ship_by_value(__name__)
 
@@ -28,7 +30,9 @@ _BITS = 22
 
 
 def normalised(text: bytes) -> bytes:
-    """Lower case, with one blank for each run of blanks and punctuation."""
+    """Case folded, with one blank for each run of blanks and punctuation."""
+    if not text.isascii():
+        text = text.decode(errors="surrogateescape").casefold().encode(errors="surrogateescape")
     return b" ".join(text.translate(_WORDS).split())
 
 
@@ -58,11 +62,50 @@ def banded_edits(passage: np.ndarray, text: np.ndarray, first: int, width: int)
     return int(cost[(end <= len(text)) & (end >= 0)].min(initial=1 << 30))
 
 
+class PhraseIndex:
+    """Short benchmark items, found where a text holds all their words in a row."""
+
+    def __init__(self, items: list[tuple[int, bytes]]):
+        self.ids: dict[bytes, list[int]] = {}
+        for i, phrase in items:
+            self.ids.setdefault(phrase, []).append(i)
+        phrases = list(self.ids)
+        hashes, at = word_hashes(phrases)
+        self.by_size: dict[int, dict[int, bytes]] = {}
+        for phrase, a, b in zip(phrases, at[:-1], at[1:]):
+            self.by_size.setdefault(int(b - a), {})[int(self._runs(hashes[a:b], int(b - a))[0])] = phrase
+
+    @staticmethod
+    def _runs(hashes: np.ndarray, words: int) -> np.ndarray:
+        """A hash of the ``words`` words from each position."""
+        runs = np.zeros(max(len(hashes) - words + 1, 0), np.uint64)
+        for j in range(words):
+            runs = mix(runs + hashes[j:j + len(runs)])
+        return runs
+
+    def held(self, clean: list[bytes]) -> list[list[int]]:
+        """For each normalised text the ids of the items it holds."""
+        found: list[list[int]] = [[] for _ in clean]
+        if not self.ids:
+            return found
+        hashes, begins = word_hashes(clean)
+        for words, known in self.by_size.items():
+            runs = self._runs(hashes, words)
+            at = np.flatnonzero(np.isin(runs, np.array(list(known), np.uint64)))
+            text = np.searchsorted(begins, at, side="right") - 1
+            for i, run in set(zip(text.tolist(), runs[at].tolist())):
+                # A run may reach into the next text.
+                if b" " + known[run] + b" " in b" " + clean[i] + b" ":
+                    found[i] += self.ids[known[run]]
+        return found
+
+
 class PassageIndex:
     """The q-grams of benchmark items, ready to scan texts."""
 
     def __init__(self, items: list[tuple[int, bytes]], edit_share: float, least_bytes: int):
         kept = [(i, normalised(t)) for i, t in items]
+        self.phrases = PhraseIndex([(i, t) for i, t in kept if 0 < len(t) < max(least_bytes, Q)])
         kept = [(i, t) for i, t in kept if len(t) >= max(least_bytes, Q)]
         self.ids = [i for i, _ in kept]
         self.texts = [t for _, t in kept]
@@ -114,7 +157,8 @@ class PassageIndex:
                         edits = banded_edits(np.frombuffer(self.texts[i], np.uint8), np.frombuffer(own, np.uint8), start, 2 * e + 1)
                     if edits < best:
                         found[text][i] = edits
-        return [[{"item_id": self.ids[i], "edits": e} for i, e in sorted(f.items())] for f in found]
+        return [[{"item_id": self.ids[i], "edits": e} for i, e in sorted(f.items())] + [{"item_id": i, "edits": 0} for i in sorted(p)]
+                for f, p in zip(found, self.phrases.held(clean))]
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", edit_share: float = 0.05,
@@ -122,8 +166,8 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
     """``docs`` with ``leaks``: the benchmark items (item_id, text) each whole text holds, with the
     edits needed (at most ``edit_share`` of the item's length).
 
-    Items shorter than ``least_bytes`` after normalising are ignored: they turn up in ordinary
-    prose. Null and empty texts hold nothing. The benchmark is sent to the tasks in blocks of
+    Items shorter than ``least_bytes`` after normalising count only without edits and on word
+    borders. Null and empty texts hold nothing, and items without words are in no text. The benchmark is sent to the tasks in blocks of
     about ``block_bytes``, each scanned against all documents, so its size is not limited.
     """
     items = benchmark.where(F.col("text").isNotNull() & F.col("item_id").isNotNull())

@@ -86,7 +86,16 @@ def test_leaks_are_found_with_few_edits_only(spark):
     broken = " ".join(w for i, w in enumerate(item.split()) if i % 3)
     docs = [(1, "x " * 50 + item.upper() + " y"), (2, edited), (3, broken), (4, None), (5, ""), (6, other), (7, item[:40])]
     got = with_leaks(spark.createDataFrame(docs, "doc_id long, text string").withColumn("leaks", F.lit(1)), bench).collect()
-    assert {r.doc_id: [(x.item_id, x.edits) for x in r.leaks] for r in got} == {1: [(1, 0)], 2: [(1, 2)], 3: [], 4: [], 5: [], 6: [], 7: []}
+    assert {r.doc_id: [(x.item_id, x.edits) for x in r.leaks] for r in got} == {1: [(1, 0)], 2: [(1, 2)], 3: [], 4: [], 5: [], 6: [(2, 0)], 7: []}
+
+
+def test_leaks_are_found_in_any_case_and_length(spark):
+    item = "Où la rivière a-t-elle été déviée, près de l'église où naquit le poète célèbre, à côté de la forêt brûlée?"
+    bench = spark.createDataFrame([(1, item), (2, "Größe: wie groß?"), (3, "Pi"), (4, "pi!"), (5, "?!"), (6, "a b a")], "item_id long, text string")
+    docs = [(1, "x " + item.upper() + " y"), (2, "die GRÖSSE, WIE GROSS ist"), (3, "pizza api"), (4, "so, PI."), (5, "größe wie"), (6, "groß a b"), (7, "a a b a b")]
+    got = with_leaks(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1), bench).collect()
+    assert {r.doc_id: [(x.item_id, x.edits) for x in r.leaks] for r in got} == {
+        1: [(1, 0)], 2: [(2, 0)], 3: [], 4: [(3, 0), (4, 0)], 5: [], 6: [], 7: [(6, 0)]}
 
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
