@@ -29,10 +29,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near-duplicates. Rows that repeat
-    a kept id stay; documents without an id stay unless an equal text has one."""
-    gone = near_duplicates(docs, words=5, percent=80).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["doc_id"]), "left_anti")
+    """One row of each group of near-duplicates: that with the smallest id, rows without an id last.
+    Each row is judged by its own text, also where ids are missing or repeat."""
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates(rows, id_column="_row", words=5, percent=80).select(F.col("doc_id").alias("_row"), "component_id")
+    # Rows that share an id are told apart by their texts, so the choice does not hang on how they are stored.
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row")
+    stays = rows.select("_row", order.alias("order")).join(groups, "_row").groupBy("component_id").agg(F.min("order")["_row"].alias("_row"))
+    return rows.join(stays, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
