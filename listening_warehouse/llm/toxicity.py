@@ -2,8 +2,8 @@
 
 A logistic model scores which telling words and word beginnings a text holds. Group names often stand beside abuse in
 labelled data, so a plain model learns to punish the names. Training therefore swaps the group
-names of each labelled text for one another and penalises every change of its score: the names end
-with nearly equal weights, and neutral mentions stay clean.
+names of each labelled text for one another and penalises every change of its score, over all
+features that the swap changes: no name adds more to a score than another.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +26,7 @@ ship_by_value(__name__)
 # Lower-cases A-Z and turns all other ASCII signs but digits into blanks.
 _WORDS = bytes(ord(chr(i).lower()) if chr(i).isalnum() or i > 127 else 32 for i in range(128)) + bytes(range(128, 256))
 _BEGINNINGS = (4, 6, 7)
+_SWAPS = T.ArrayType(T.StructType([T.StructField(side, T.ArrayType(T.LongType())) for side in ("lost", "gained")]))
 # Names of groups that a text may mention neutrally.
 IDENTITY_TERMS = (
     "women", "men", "girls", "boys", "black", "white", "asian", "latino", "african", "european", "arab",
@@ -51,21 +53,44 @@ def features(texts: list[bytes]) -> list[np.ndarray]:
     return found
 
 
-def _train(sets: list[np.ndarray], labels: np.ndarray, words: np.ndarray, identity: np.ndarray, ridge: float,
-           fairness: float, rounds: int = 25) -> ToxicityModel:
-    """Fit by Newton steps. ``sets`` hold members of ``words`` (sorted)."""
+def name_swaps(texts: list[bytes], names: list[bytes]) -> list[list[dict]]:
+    """For each text the features it loses and gains when each of ``names`` in it becomes the next
+    one, the one after that, and so on through all names."""
+    place = {name: i for i, name in enumerate(names)}
+    # Only words that begin like a name share features with names; the others change nothing.
+    starts = {name[:min(_BEGINNINGS)] for name in names}
+    found = []
+    for text in texts:
+        words = [w for w in text.translate(_WORDS).split() if w[:min(_BEGINNINGS)] in starts]
+        swaps = []
+        if any(w in place for w in words):
+            own, *others = features([b" ".join(names[(place[w] + step) % len(names)] if w in place else w for w in words)
+                                     for step in range(len(names))])
+            swaps = [{"lost": np.setdiff1d(own, other).view(np.int64), "gained": np.setdiff1d(other, own).view(np.int64)} for other in others]
+        found.append(swaps)
+    return found
+
+
+def _swap_penalty(swaps: pa.Table, words: np.ndarray) -> np.ndarray:
+    """The matrix P for which w P w sums the squared score changes of all swaps (lost, gained, n)."""
+    penalty = np.zeros((len(words) + 1, len(words) + 1))
+    for at in range(0, swaps.num_rows, 4096):
+        part = swaps.slice(at, 4096).to_pydict()
+        change = np.zeros((len(part["n"]), len(words) + 1))
+        for side, sign in (("lost", -1), ("gained", 1)):
+            row = np.repeat(np.arange(len(change)), [len(f) for f in part[side]])
+            change[row, np.searchsorted(words, np.array([w for f in part[side] for w in f], np.int64).view(np.uint64))] = sign
+        penalty += (change * np.array(part["n"], float)[:, None]).T @ change
+    return penalty
+
+
+def _train(sets: list[np.ndarray], labels: np.ndarray, words: np.ndarray, penalty: np.ndarray, ridge: float,
+           rounds: int = 25) -> ToxicityModel:
+    """Fit by Newton steps. ``sets`` hold members of ``words`` (sorted); ``penalty`` weighs products of weights."""
     x = np.zeros((len(sets), len(words) + 1), np.float32)
     x[np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.searchsorted(words, np.concatenate(sets))] = 1
     x[:, -1] = 1
-    terms = np.searchsorted(words, identity)
-    # Swapping term s of a text for term t changes its score by w[s] - w[t].
-    penalty = np.zeros((x.shape[1], x.shape[1]))
-    for s in terms:
-        swapped = fairness * (1 + x[:, s].sum()) / max(len(terms) - 1, 1)
-        for t in terms:
-            if s != t:
-                penalty[[s, t], [s, t]] += swapped
-                penalty[[s, t], [t, s]] -= swapped
+    penalty = penalty.copy()
     penalty[np.arange(x.shape[1] - 1), np.arange(x.shape[1] - 1)] += ridge
     w = np.zeros(x.shape[1])
     w[-1] = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
@@ -91,11 +116,12 @@ def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: s
     usable = labelled.where(F.col(label_column).isNotNull())
     share = min(1.0, max_rows / max(usable.count(), 1))
     sample = usable.where(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
-    told = saved(with_text_column(sample.select(F.col(label_column).cast("double").alias("label"), F.col(text_column).alias("text")),
-                                  "text", "words", T.ArrayType(T.LongType()),
-                                  lambda texts: [f.view(np.int64) for f in features(texts)]).select("label", "words"), "features")
+    names = sorted({name for term in identity_terms for name in term.encode().translate(_WORDS).split()})
+    texts = with_text_column(sample.select(F.col(label_column).cast("double").alias("label"), F.col(text_column).alias("text")),
+                             "text", "words", T.ArrayType(T.LongType()), lambda texts: [f.view(np.int64) for f in features(texts)])
+    told = saved(with_text_column(texts, "text", "swaps", _SWAPS, lambda texts: name_swaps(texts, names)).drop("text"), "features")
     n, toxic = told.agg(F.count(F.lit(1)), F.sum("label")).first()
-    identity = np.unique(word_hashes([t.encode() for t in identity_terms], _WORDS)[0])
+    identity = np.unique(word_hashes(names)[0])
     if not n or toxic in (0, n):
         return ToxicityModel(identity, np.zeros(len(identity)), 4.0 * (2 * (toxic or 0) / max(n, 1) - 1))
     # How far a feature's share of toxic texts lies from chance, in standard deviations.
@@ -110,7 +136,15 @@ def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: s
     flat = rows["words"].combine_chunks()
     ends = np.cumsum(flat.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)
     sets = np.split(flat.flatten().to_numpy().view(np.uint64), ends[:-1])
-    return _train(sets, rows["label"].to_numpy(), words, identity, ridge, fairness)
+    # Each name alone counts as one more text, so that names the sample lacks are tied too.
+    alone = told.sparkSession.createDataFrame(
+        [([{side: f.tolist() for side, f in swap.items()} for swap in swaps],) for swaps in name_swaps(names, names)],
+        T.StructType([T.StructField("swaps", _SWAPS)]))
+    swaps = told.select("swaps").unionByName(alone).select(F.inline("swaps")) \
+        .select(*[F.array_sort(F.array_intersect(side, used)).alias(side) for side in ("lost", "gained")]) \
+        .groupBy("lost", "gained").agg(F.count(F.lit(1)).alias("n")).toArrow()
+    penalty = fairness / max(len(names) - 1, 1) * _swap_penalty(swaps, words)
+    return _train(sets, rows["label"].to_numpy(), words, penalty, ridge)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text", name: str = "score") -> DataFrame:

@@ -78,6 +78,22 @@ def test_toxicity_is_learned_and_group_names_stay_neutral(spark):
     assert fit_toxicity(df.limit(0)).weights.sum() == 0
 
 
+def test_no_feature_of_a_group_name_carries_bias(spark):
+    rnd = random.Random(5)
+    rows = []
+    for i in range(1500):
+        words = [rnd.choice("the tree stands near a quiet river and many birds sing".split()) for _ in range(30)]
+        toxic = i % 3 == 0
+        if rnd.random() < (0.8 if toxic else 0.1):  # made-up bias: the name stands mostly in toxic texts, often twice
+            words[9] = words[12] = "muslim"
+        rows.append((i, " ".join(words), int(toxic)))
+    model = fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    texts = [(f"the {name} sings", f"the {name} and the {name} sing") for name in ("muslim", "christian", "deaf", "women")]
+    for column in zip(*texts):
+        scores = [r.score for r in score_toxicity(spark.createDataFrame([(t,) for t in column], "text string"), model).collect()]
+        assert max(scores) - min(scores) < 0.05, scores
+
+
 def test_leaks_are_found_with_few_edits_only(spark):
     item = "Which river flows through the old town, and how many bridges cross it between the mill and the harbour wall?"
     other = "A short item"
