@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,85 +79,97 @@ def minima(sets: list[np.ndarray], functions: int) -> np.ndarray:
     return out
 
 
+def _lists(sets: list[np.ndarray]) -> pa.Array:
+    return pa.ListArray.from_arrays(np.cumsum([0] + [len(s) for s in sets], dtype=np.int32),
+                                    np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64))
+
+
+def _slices(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """Ids and shingle sets, a few hundred texts at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            part = batch.slice(at, 256)
+            yield part.column("id"), shingle_sets(part.column("_text").to_pylist(), words)
+
+
 def _sketch(words: int, bands: int, rows: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at:at + 256]
-                sets = shingle_sets(list(part["_text"]), words)
-                full = [i for i, s in enumerate(sets) if len(s)]
-                keys: list = [None] * len(sets)
-                if full:
-                    low = minima([sets[i] for i in full], bands * rows).reshape(len(full), bands, rows)
-                    weight = mix(np.arange(bands * rows, dtype=np.uint64) + np.uint64(77)).reshape(bands, rows)
-                    for i, k in zip(full, mix((mix(low) * (weight | np.uint64(1))).sum(axis=2)).view(np.int64)):
-                        keys[i] = k
-                yield pd.DataFrame({
-                    "id": part["id"].to_numpy(), "n_shingles": [len(s) for s in sets],
-                    "set_a": [int(mix(s).sum().view(np.int64)) if len(s) else 0 for s in sets],
-                    "set_b": [int(mix(s ^ np.uint64(0x5BF03635)).sum().view(np.int64)) if len(s) else 0 for s in sets],
-                    "bands": keys})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weight = mix(np.arange(bands * rows, dtype=np.uint64) + np.uint64(77)).reshape(bands, rows) | np.uint64(1)
+        for ids, sets in _slices(batches, words):
+            full = [s for s in sets if len(s)]
+            keys = mix((mix(minima(full, bands * rows).reshape(len(full), bands, rows)) * weight).sum(axis=2)) if full else []
+            each = iter(keys)
+            yield pa.RecordBatch.from_pydict({
+                "id": ids, "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+                "set_a": np.array([mix(s).sum() for s in sets], np.uint64).view(np.int64),
+                "set_b": np.array([mix(s ^ np.uint64(0x5BF03635)).sum() for s in sets], np.uint64).view(np.int64),
+                "bands": _lists([next(each) if len(s) else s for s in sets])})
     return run
 
 
 def _full_sets(words: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at:at + 256]
-                sets = shingle_sets(list(part["_text"]), words)
-                yield pd.DataFrame({"id": part["id"].to_numpy(), "shingles": [s.view(np.int64) for s in sets]})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, sets in _slices(batches, words):
+            yield pa.RecordBatch.from_pydict({"id": ids, "shingles": _lists(sets)})
     return run
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> list[list[int]]:
-    """Indices of ``sets`` grouped by the links 100 * shared >= percent * united."""
-    n = len(sets)
-    sizes = np.array([len(s) for s in sets], np.int64)
-    flat, owner = np.concatenate(sets), np.repeat(np.arange(n), sizes)
-    order = np.argsort(flat, kind="stable")
-    flat, owner = flat[order], owner[order]
-    new = np.concatenate(([True], flat[1:] != flat[:-1]))
-    column = np.cumsum(new) - 1
-    common = np.bincount(column)[column] > 1  # a shingle of one text alone is shared by no pair
-    owner, column = owner[common], column[common]
-    if len(column):
-        column = np.cumsum(np.concatenate(([0], column[1:] != column[:-1])))
-    shared = np.zeros((n, n), np.float32 if sizes.max() < 1 << 24 else np.float64)
-    width = max(256, (1 << 22) // n)
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
-        a, b = np.searchsorted(column, (start, start + width))
-        there = np.zeros((n, width), shared.dtype)
-        there[owner[a:b], column[a:b] - start] = 1
-        shared += there @ there.T
-    both = shared.astype(np.int64)
-    linked = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
-    groups, free = [], np.ones(n, bool)
-    for i in range(n):
-        if free[i]:
-            group, edge = [], [i]
-            free[i] = False
-            while edge:
-                group += edge
-                edge = np.flatnonzero(linked[edge].any(axis=0) & free).tolist()
-                free[edge] = False
-            groups.append(group)
+    """Indices of the (non-empty) ``sets`` grouped by the links 100 * shared >= percent * united.
+
+    Groups grow set by set: one is marked, and all sets still without a group count their marked
+    members. Memory is that of the sets, however many there are."""
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    sizes = np.array([len(sets[i]) for i in order], np.int64)
+    member, times = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True, return_counts=True)[1:]
+    # What one text alone holds is shared by no pair.
+    own = [m[times[m] > 1] for m in np.split(member, np.cumsum(sizes)[:-1])]
+    held_by = np.array([len(m) for m in own], np.int64)
+    marked = np.zeros(len(times), np.int32)
+    left = np.arange(len(sets))  # sets without a group, smallest first
+    held, ends = np.concatenate(own), np.cumsum(held_by)
+    groups = []
+    while len(left):
+        group, edge = [], [int(left[0])]
+        held, ends, left = held[held_by[left[0]]:], ends[1:] - held_by[left[0]], left[1:]
+        while edge:
+            i = edge.pop()
+            group.append(int(order[i]))
+            # Sets that differ too much in size can't be linked.
+            a, b = np.searchsorted(sizes[left], (-(-percent * sizes[i] // 100), 100 * sizes[i] // percent + 1))
+            if a >= b or not held_by[i]:
+                continue
+            at = np.concatenate(([ends[a - 1] if a else 0], ends[a:b]))
+            marked[own[i]] = 1
+            both = np.diff(np.concatenate(([0], np.cumsum(marked[held[at[0]:at[-1]]])))[at - at[0]])
+            marked[own[i]] = 0
+            linked = np.zeros(len(left), bool)
+            linked[a:b] = 100 * both >= percent * (sizes[i] + sizes[left[a:b]] - both)
+            if linked.any():
+                edge += left[linked].tolist()
+                held = held[np.repeat(~linked, held_by[left])]
+                left = left[~linked]
+                ends = np.cumsum(held_by[left])
+        groups.append(group)
     return groups
 
 
 def _confirm(percent: int):
-    def run(cell: pd.DataFrame) -> pd.DataFrame:
+    def run(cell: pa.Table) -> pa.Table:
         src, dst = [], []
-        for _, cluster in cell.groupby("cluster"):
-            cluster = cluster.drop_duplicates("id").sort_values("id")
-            ids = cluster["id"].tolist()
-            for group in linked_groups([np.asarray(s).view(np.uint64) for s in cluster["shingles"]], percent):
-                least = min(ids[i] for i in group)
-                for i in group:
-                    if ids[i] != least:
-                        src.append(ids[i])
-                        dst.append(least)
-        return pd.DataFrame({"src": np.array(src, np.int64), "dst": np.array(dst, np.int64)})
+        clusters: dict[int, dict[int, np.ndarray]] = {}
+        for batch in cell.to_batches():
+            lists = batch.column("shingles")
+            flat, at = lists.values.to_numpy().view(np.uint64), lists.offsets.to_numpy()
+            for cluster, i, a, b in zip(batch.column("cluster").to_pylist(), batch.column("id").to_pylist(), at[:-1], at[1:]):
+                clusters.setdefault(cluster, {})[i] = flat[a:b]
+        for members in clusters.values():
+            ids = sorted(members)
+            for group in linked_groups([members[i] for i in ids], percent):
+                least = ids[min(group)]
+                src += [ids[i] for i in group if ids[i] != least]
+                dst += [least] * (len(group) - 1)
+        return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
     return run
 
 
@@ -172,7 +184,7 @@ def _links_in_clusters(members: DataFrame, percent: int, block: int) -> DataFram
     compare = _confirm(percent)
 
     def run(cells: DataFrame) -> DataFrame:
-        return cells.groupBy("cell").applyInPandas(compare, "src long, dst long")
+        return cells.groupBy("cell").applyInArrow(compare, "src long, dst long")
 
     columns = ["cluster", "id", "shingles"]
     small = sized.where(F.col("blocks") == 1).select(
@@ -217,7 +229,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     each by its own text. Other columns are ignored.
     """
     own = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("_text"))
-    sketches = saved(own.mapInPandas(_sketch(words, bands, rows), "id long, n_shingles long, set_a long, set_b long, bands array<long>"),
+    sketches = saved(own.mapInArrow(_sketch(words, bands, rows), "id long, n_shingles long, set_a long, set_b long, bands array<long>"),
                      "sketches")
     same = ["set_a", "set_b", "n_shingles"]
     distinct = saved(sketches.where((F.col("n_shingles") > 0) & F.col("id").isNotNull())
@@ -226,7 +238,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     buckets = keyed.groupBy("band").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
     near = keyed.join(buckets, "band").select(F.col("id").alias("src"), F.col("least").alias("dst"))
     clusters = saved(connected_components(near).select(F.col("node").alias("id"), F.col("root").alias("cluster")), "clusters")
-    sets = own.join(clusters.select("id"), "id", "left_semi").mapInPandas(_full_sets(words), "id long, shingles array<long>")
+    sets = own.join(clusters.select("id"), "id", "left_semi").mapInArrow(_full_sets(words), "id long, shingles array<long>")
     members = saved(sets.join(clusters, "id").withColumn("n_shingles", F.size("shingles").cast("long")), "members")
     classes = connected_components(_links_in_clusters(members, percent, block))
     roots = distinct.drop("bands").join(classes.withColumnRenamed("node", "id"), "id", "left") \

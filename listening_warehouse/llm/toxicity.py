@@ -117,9 +117,10 @@ def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: s
     share = min(1.0, max_rows / max(usable.count(), 1))
     sample = usable.where(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
     names = sorted({name for term in identity_terms for name in term.encode().translate(_WORDS).split()})
-    texts = with_text_column(sample.select(F.col(label_column).cast("double").alias("label"), F.col(text_column).alias("text")),
-                             "text", "words", T.ArrayType(T.LongType()), lambda texts: [f.view(np.int64) for f in features(texts)])
-    told = saved(with_text_column(texts, "text", "swaps", _SWAPS, lambda texts: name_swaps(texts, names)).drop("text"), "features")
+    kept = sample.select(F.col(label_column).cast("double").alias("label"), F.col(text_column).alias("text"))
+    both = T.StructType([T.StructField("words", T.ArrayType(T.LongType())), T.StructField("swaps", _SWAPS)])
+    told = saved(with_text_column(kept, "text", "told", both, lambda texts: [
+        {"words": f.view(np.int64), "swaps": s} for f, s in zip(features(texts), name_swaps(texts, names))]).select("label", "told.*"), "features")
     n, toxic = told.agg(F.count(F.lit(1)), F.sum("label")).first()
     identity = np.unique(word_hashes(names)[0])
     if not n or toxic in (0, n):
