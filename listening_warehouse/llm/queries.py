@@ -12,8 +12,10 @@ from . import byte_bpe, personal_data
 from .decontamination import with_leaks
 from .near_duplicates import near_duplicates
 from .nearest_vectors import nearest_vectors
+from .phrases import collocations
 from .repeated_passages import remove_repeated_passages
 from .saved import saved
+from .simhash import simhash_duplicates
 from .toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from .url_filter import judge_pages
 
@@ -34,6 +36,16 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read(spark, data_dir, "documents"), words=2, percent=80)
 
 
+def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprints of all documents and the classes of those within four bits."""
+    return simhash_duplicates(read(spark, data_dir, "documents"), words=4, budget=4)
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best."""
+    return collocations(read(spark, data_dir, "documents"), first=2000, least=10, percent=50)
+
+
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page may be crawled, by the site policy and its aliases."""
     rules = spark.range(1).select(F.inline(F.array(*[
