@@ -56,7 +56,6 @@ def _kept(state: int, initial: str) -> int | None:
     return _NEXT[state] if _ROLE[_NEXT[state]][0] == initial else None
 
 
-@lru_cache(maxsize=1 << 16)
 def _best_edits(rest: tuple[int, ...], initial: str, fault: str | None) -> tuple[tuple[int, ...], int]:
     """What the conversation costs from this turn on, by state, given what it costs after it, and
     the best edit of each state, two bits each."""
@@ -83,12 +82,13 @@ def _best_edits(rest: tuple[int, ...], initial: str, fault: str | None) -> tuple
 def _plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add each turn's best edits; turns come last first."""
     conversation, rest = None, _AT_END
+    best_edits = lru_cache(maxsize=1 << 16)(_best_edits)
     for batch in batches:
         codes = []
         for conv, role, fault in zip(*(batch.column(name).to_pylist() for name in ("conv", "role", "fault"))):
             if (conv,) != conversation:
                 conversation, rest = (conv,), _AT_END
-            rest, code = _best_edits(rest, role[:1], fault)
+            rest, code = best_edits(rest, role[:1], fault)
             codes.append(code)
             # Only differences matter, which keeps the numbers small and the states few.
             low = min(rest)

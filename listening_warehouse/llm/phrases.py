@@ -1,13 +1,17 @@
 """Phrases that occur far more often than their parts suggest, counted by Rabin-Karp fingerprints.
 
 1. Running polynomial sums give a fingerprint to every run of one, two and three words of a slice of
-   texts at once. Each slice sends one row per fingerprint: how often it occurs, a second, independent
-   hash, and a pointer to one occurrence. No phrase is written out yet.
-2. Spark adds up the counts. Rare fingerprints go.
-3. The pointers of the frequent ones lead back to the texts, where their phrases are read. Where the
+   texts at once.
+2. Most phrases are rare. Pairs of words are counted by fingerprint alone, which shuffles little; a filter of
+   fixed size keeps those that may be frequent. Then three words are counted where both of their pairs
+   pass, and filtered likewise. The filters let rare phrases through, the more the fuller they are, but
+   lose no frequent one.
+3. For what passes, each slice sends one row per fingerprint: how often it occurs, a second, independent
+   hash, and a pointer to one occurrence. Spark adds up the counts, and rare fingerprints go.
+4. The pointers of the frequent ones lead back to the texts, where their phrases are read. Where the
    second hash tells that different phrases share a fingerprint, all its occurrences are read from the
    texts and counted by what they say.
-4. Phrases are scored against the counts of their parts.
+5. Phrases are scored against the counts of their parts.
 """
 
 from __future__ import annotations
@@ -38,20 +42,37 @@ _PHRASES = [re.compile(_WORD + rb"(?:[ \t]+" + _WORD + b"){%d}" % more) for more
 _SIZE_BITS, _PLACE_BITS = 2, 26
 _DOC_SHIFT = _SIZE_BITS + _PLACE_BITS
 _SLICE_BYTES = 1 << 20
+# Positions of a filter; each is one bit.
+_FILTER_BITS = 27
+_BITMAP = 32_768
+_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
 def _sums(values: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
     """(sums, back): ``(sums[b] - sums[a]) * back[a]`` depends on ``values[a:b]`` alone."""
-    power, back = np.full(len(values) + 1, base, np.uint64), np.full(len(values) + 1, pow(base, -1, 1 << 64), np.uint64)
-    power[0] = back[0] = 1
+    if base not in _powers or len(_powers[base][0]) <= len(values):
+        steps = np.full((2, max(len(values), _SLICE_BYTES) + 4096), ((base,), (pow(base, -1, 1 << 64),)), np.uint64)
+        steps[:, 0] = 1
+        _powers[base] = tuple(np.cumprod(steps, axis=1))
+    power, back = _powers[base]
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * np.cumprod(power)[:-1], out=sums[1:])
-    return sums, np.cumprod(back)
+    np.cumsum(values * power[:len(values)], out=sums[1:])
+    return sums, back
 
 
-def phrase_hashes(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For one, two and three words: (words, text, place, key, check) of each phrase, A-Z lower-cased: the
-    text that holds it, the place of its first byte there and its two hashes."""
+def _passes(seen: np.ndarray, key: np.ndarray) -> np.ndarray:
+    place = key & np.uint64((1 << _FILTER_BITS) - 1)
+    return (seen[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def phrase_hashes(texts: list[bytes], lang: np.ndarray, bits: int, filters: tuple[np.ndarray, ...] = (), longest: int = LONGEST,
+                  checked: bool = True) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray | None]]:
+    """For one, two and more words: (words, text, place, key, check) of each phrase, A-Z lower-cased: the
+    text that holds it, the place of its first byte there, its fingerprint of ``bits`` bits and its
+    second hash, both different for each language.
+
+    ``filters`` hold the fingerprints of two, three and more words that count. Phrases of which a part
+    doesn't pass are left out too."""
     data = np.frombuffer(b"\n".join([*texts, b""]).lower(), np.uint8)
     breaks = np.zeros(256, bool)
     breaks[list(_BREAKS)] = True
@@ -64,14 +85,23 @@ def phrase_hashes(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndar
     text = np.searchsorted(begins, starts, side="right") - 1
     letters = mix(np.arange(1, 257, dtype=np.uint64))[data]
     hashes = []
-    for base in _BASES:
+    for base in _BASES[:1 + checked]:
         sums, back = _sums(letters, base)
         hashes.append(_sums(mix((sums[stops] - sums[starts]) * back[starts]), base))
-    for size in range(1, LONGEST + 1):
-        first = np.arange(max(len(starts) - size + 1, 0))
-        first = first[piece[first] == piece[first + size - 1]]
-        yield (size, text[first], (starts - begins[text])[first],
-               *(mix((sums[first + size] - sums[first]) * back[first] + np.uint64(size)) for sums, back in hashes))
+    counts = np.ones(len(starts), bool)
+    for size in range(1, longest + 1):
+        first = np.flatnonzero(counts)
+        key, *check = (mix((sums[first + size] - sums[first]) * back[first] + np.uint64(size)) for sums, back in hashes)
+        own = lang[text[first]]
+        key = mix(key ^ own) >> np.uint64(64 - bits)
+        if 2 <= size < len(filters) + 2:
+            passes = _passes(filters[size - 2], key)
+            counts[first[~passes]] = False
+            first, key, own, check = first[passes], key[passes], own[passes], [c[passes] for c in check]
+        yield size, text[first], (starts - begins[text])[first], key, check[0] + own if check else None
+        # The next size needs both of its parts, and all words in one piece.
+        counts = counts[:-1] & counts[1:]
+        counts &= piece[:len(counts)] == piece[size:]
 
 
 def _sections(text: bytes) -> Iterator[tuple[int, bytes]]:
@@ -107,20 +137,39 @@ def _columns(held: list[tuple]) -> tuple[list[bytes], np.ndarray, np.ndarray, np
     return list(sections), np.array(lang, np.int64).view(np.uint64), np.array(doc, np.int64).view(np.uint64), np.array(at, np.uint64)
 
 
-def _keys(key: np.ndarray, lang: np.ndarray, bits: int) -> np.ndarray:
-    return mix(key ^ lang) >> np.uint64(64 - bits)
+def _count_keys(bits: int, filters: tuple[np.ndarray, ...]):
+    """Rows (fingerprint, n) for the phrases of a slice that are one word longer than the filters' longest."""
+    longest = len(filters) + 2
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts, lang, _, _ in _slices(batches):
+            for size, _, _, key, _ in phrase_hashes(texts, lang, bits, filters, longest, checked=False):
+                if size == longest:
+                    key, n = np.unique(key, return_counts=True)
+                    yield pa.RecordBatch.from_pydict({"fingerprint": key.view(np.int64), "n": n})
+    return run
+
+
+def _filter_of(fingerprints: DataFrame) -> np.ndarray:
+    """A bit for each fingerprint, at its lowest ``_FILTER_BITS`` bits: 16 MB, however many there are."""
+    place = F.col("fingerprint").bitwiseAND(F.lit((1 << _FILTER_BITS) - 1))
+    parts = fingerprints.groupBy((place / _BITMAP).cast("int").alias("part")).agg(F.bitmap_construct_agg(place % _BITMAP).alias("bits"))
+    seen = np.zeros(((1 << _FILTER_BITS) // _BITMAP, _BITMAP // 8), np.uint8)
+    for row in parts.toLocalIterator():
+        seen[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return seen.reshape(-1)
 
 
-def _count(bits: int):
+def _count(bits: int, filters: tuple[np.ndarray, ...]):
     """Rows (fingerprint, check, n, pointer), one for each phrase and language of a slice. All words of a
     language count as its phrase of no words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, lang, doc, at in _slices(batches):
             doc = (doc >> np.uint64(_DOC_SHIFT)) << np.uint64(_DOC_SHIFT)
-            keys, checks, pointers, weights = [_keys(np.uint64(0), lang, bits)], [lang], [doc], []
-            for size, text, place, key, check in phrase_hashes(texts):
-                keys.append(_keys(key, lang[text], bits))
-                checks.append(check + lang[text])
+            keys, checks, pointers, weights = [mix(lang) >> np.uint64(64 - bits)], [lang], [doc], []
+            for size, text, place, key, check in phrase_hashes(texts, lang, bits, filters):
+                keys.append(key)
+                checks.append(check)
                 place = (at[text] + place.astype(np.uint64)) & np.uint64((1 << _PLACE_BITS) - 1)
                 pointers.append(doc[text] | (place << np.uint64(_SIZE_BITS)) | np.uint64(size))
                 weights = weights or [np.bincount(text, minlength=len(texts))]
@@ -157,11 +206,11 @@ def _read(bits: int):
                 continue
             lang, phrase, size, n, wanted, key = zip(*rows)
             size, key = np.array(size), np.array(key, np.int64).view(np.uint64)
-            own = np.zeros(len(rows), np.uint64)
-            for words, text, place, hashed, _ in phrase_hashes(list(phrase)):
+            own = mix(key) >> np.uint64(64 - bits)
+            for words, text, place, hashed, _ in phrase_hashes(list(phrase), key, bits, checked=False):
                 whole = (place == 0) & (size[text] == words)
                 own[text[whole]] = hashed[whole]
-            right = _keys(own, key, bits).view(np.int64) == np.array(wanted, np.int64)
+            right = own.view(np.int64) == np.array(wanted, np.int64)
             yield pa.RecordBatch.from_pydict({
                 "lang": pa.array(lang, pa.string()), "phrase": pa.array([p.decode(errors="replace") for p in phrase], pa.string()),
                 "size": pa.array(size, pa.int32()), "n": pa.array(n, pa.int64())}).filter(pa.array(right))
@@ -180,7 +229,11 @@ def frequent_phrases(docs: DataFrame, least: int = 10, text_column: str = "text"
     lang = F.coalesce(F.col(lang_column).cast("string"), F.lit("und"))
     texts = docs.select(F.col(text_column).cast("binary").alias("_text"), lang.alias("_lang"), F.xxhash64(lang).alias("_lang_key"),
                         F.xxhash64(F.col(id_column), F.col(text_column), lang).alias("_doc"))
-    counts = texts.drop("_lang").mapInArrow(_count(bits), "fingerprint long, check long, n long, pointer long")
+    filters: tuple[np.ndarray, ...] = ()
+    for _ in range(2, LONGEST + 1):
+        seen = texts.drop("_lang", "_doc").withColumn("_doc", F.lit(0).cast("long")).mapInArrow(_count_keys(bits, filters), "fingerprint long, n long")
+        filters += (_filter_of(seen.groupBy("fingerprint").agg(F.sum("n").alias("n")).where(F.col("n") >= least)),)
+    counts = texts.drop("_lang").mapInArrow(_count(bits, filters), "fingerprint long, check long, n long, pointer long")
     totals = saved(counts.groupBy("fingerprint").agg(
         F.sum("n").alias("n"), F.min("check").alias("low"), F.max("check").alias("high"), F.min("pointer").alias("pointer"))
         .where(F.col("n") >= least), "phrases")
