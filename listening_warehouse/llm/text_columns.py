@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -22,13 +21,14 @@ def with_text_column(docs: DataFrame, text_column: str, name: str, kind: T.DataT
     """``docs`` with column ``name`` holding ``compute`` of the texts' UTF-8 bytes (null: none).
     An existing column of that name is replaced; all others pass through."""
     others = docs.select(*[c for c in docs.columns if c != name])
-    given = others.withColumn("_bytes", F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")))
-    arrow_kind = to_arrow_type(kind)
+    given = others if text_column != name else docs.select(*others.columns, text_column)
+    text, width, arrow_kind = given.columns.index(text_column), len(others.columns), to_arrow_type(kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(at, _ROWS)
-                found = pa.array(compute(part.column(part.num_columns - 1).to_pylist()), arrow_kind)
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], found], [*part.schema.names[:-1], name])
+                texts = [t or b"" for t in part.column(text).cast(pa.binary()).to_pylist()]
+                kept = part.columns[:width]
+                yield pa.RecordBatch.from_arrays([*kept, pa.array(compute(texts), arrow_kind)], [*part.schema.names[:len(kept)], name])
     return given.mapInArrow(run, T.StructType([*others.schema.fields, T.StructField(name, kind)]))

@@ -13,7 +13,7 @@ from ..functions.shipping import ship_by_value
 ship_by_value(__name__)
 
 # Bytes hashed in one numpy pass. Longer inputs are cut at white space.
-_PASS = 1 << 20
+_PASS = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _WHITE = b" \t\n\r\x0b\x0c"
