@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import schemas
-from .operators import activity, graphs, models, sketches, star, timelines
+from .operators import activity, cancellations, graphs, models, sketches, star, timelines
 from .plans import reports, warehouse
 from .plans.warehouse import Warehouse
-from .session import new_work_dir
+from .session import new_work_dir, written
 from .sources import event_log, tables
 from .streaming import queries as streams
 from .streaming import sources as stream_sources
@@ -106,6 +106,10 @@ def top_artists_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_artists_by_week(_events(spark, data_dir), catalog, star.artists(catalog))
 
 
+def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.traffic_rollup(_events(spark, data_dir), _catalog(spark, data_dir))
+
+
 def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows of each stored star build that lack their time or artist row."""
     return reports.star_integrity(*[tables.read(spark, data_dir, name) for name in ("star_songplays", "star_artists", "star_times")])
@@ -309,6 +313,18 @@ def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.peak_concurrent_plays(_events(spark, data_dir))
 
 
+def unusual_traffic_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.unusual_traffic_hours(_events(spark, data_dir))
+
+
+def time_until_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cancellations.time_until_cancellation(_events(spark, data_dir))
+
+
+def page_paths_before_cancelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cancellations.page_paths_before_cancelling(_events(spark, data_dir))
+
+
 # Keeping the warehouse up to date.
 
 def merge_user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,6 +375,11 @@ def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.user_level_history(_events(spark, data_dir))
 
 
+def songplay_level_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored song plays with the subscription interval that covers each."""
+    return timelines.level_in_force(tables.read(spark, data_dir, "star_songplays"), user_level_history(spark, data_dir))
+
+
 # Estimates and samples.
 
 def approx_listeners_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,6 +390,11 @@ def approx_daily_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame
     return sketches.approx_daily_distinct_users(_events(spark, data_dir))
 
 
+def listeners_by_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated listeners of every range of dates, from stored daily summaries alone."""
+    return sketches.listeners_by_date_range(written(sketches.daily_listener_sketches(_events(spark, data_dir)), "daily-listeners"))
+
+
 def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of app session duration (ms)."""
     sessions = activity.session_summary(_events(spark, data_dir))
@@ -447,6 +473,18 @@ def stream_active_users_sliding(spark: SparkSession, data_dir: str) -> DataFrame
     return streams.read_active_users_sliding(spark, out)
 
 
+def stream_upgrade_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream-upgrades")
+    _run(streams.upgrade_conversions(_event_stream(spark, data_dir), out, checkpoint))
+    return streams.read_upgrade_conversions(spark, out)
+
+
+def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream-error-alerts")
+    _run(streams.error_alerts(_event_stream(spark, data_dir), out, checkpoint))
+    return streams.read_error_alerts(spark, out)
+
+
 # Graphs.
 
 def song_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:

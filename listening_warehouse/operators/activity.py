@@ -324,3 +324,24 @@ def peak_concurrent_plays(events: DataFrame) -> DataFrame:
     peaks = totals.groupBy("day").agg(F.max(F.struct("plays", (-F.col("second")).alias("before"))).alias("peak"))
     time = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' - peak.before * INTERVAL '1' SECOND")
     return peaks.select(F.date_from_unix_date(F.col("day").cast("int")).alias("date"), F.col("peak.plays").alias("peak_plays"), time.alias("peak_time"))
+
+
+HOURS_PER_WEEK = 7 * 24
+
+
+def unusual_traffic_hours(events: DataFrame, least_score: float = 6.0) -> DataFrame:
+    """Hours whose events lie more than ``least_score`` spreads from what is usual for that hour of the week.
+
+    Usual (expected) is the median over all weeks, the spread the median distance from it, 1 at least, so a
+    few outages or rushes don't shift either. Hours without events count as 0 from the first hour to the last.
+    """
+    counted = events.where(F.col("ts").isNotNull()).groupBy(F.floor(F.col("ts") / F.lit(3_600_000)).alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    covered = counted.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).where(F.col("first").isNotNull()) \
+        .select(F.explode(F.sequence("first", "last")).alias("hour"))
+    hours = covered.join(counted, "hour", "left").select("hour", F.coalesce("n", F.lit(0)).alias("events"))
+    same_hour = Window.partitionBy(F.pmod("hour", F.lit(HOURS_PER_WEEK)))
+    usual = hours.withColumn("expected", F.median("events").over(same_hour))
+    spread = F.greatest(F.median(F.abs(F.col("events") - F.col("expected"))).over(same_hour), F.lit(1.0))
+    scored = usual.withColumn("score", (F.col("events") - F.col("expected")) / spread)
+    start = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' + hour * INTERVAL '1' HOUR")
+    return scored.where(F.abs("score") > least_score).select(start.alias("hour_start"), "events", "expected", "score")

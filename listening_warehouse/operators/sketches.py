@@ -17,7 +17,7 @@ from __future__ import annotations
 from typing import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,6 +47,38 @@ def approx_daily_distinct_users(events: DataFrame, lg_k: int = HLL_LG_K) -> Data
         F.hll_sketch_estimate(F.hll_sketch_agg("userId", lg_k)).cast("double").alias("users_est"))
 
 
+# Theta sketches of 2^14 entries: about 0.8% standard error, at most 128 KB a day.
+THETA_LG_K = 14
+
+
+def daily_listener_sketches(events: DataFrame, lg_k: int = THETA_LG_K) -> DataFrame:
+    """One small summary of the listeners active on each UTC date: date, listeners."""
+    rows = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
+    return rows.groupBy(F.to_date(tp.start_time("ts")).alias("date")).agg(F.theta_sketch_agg("userId", lg_k).alias("listeners"))
+
+
+def listeners_by_date_range(daily: DataFrame, lg_k: int = THETA_LG_K) -> DataFrame:
+    """For every range of the dates of ``daily`` (see ``daily_listener_sketches``) the estimated listeners
+    active in it, how many of them were active before it as well (returned), and how many were active only before it
+    (left). The summaries answer all of it; longer ranges add one day at a time to shorter ones."""
+    by_date = Window.orderBy("date")
+    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
+    # One row per date, so these windows stay small.
+    dated = daily.select("date", "listeners", F.collect_list("date").over(by_date.rowsBetween(Window.unboundedPreceding, 0)).alias("starts"))
+    before = daily.select(F.col("date").alias("from_date"), F.theta_union_agg("listeners", lg_k).over(earlier).alias("before"),
+                          F.lag("date").over(by_date).isNull().alias("is_first"))
+    growing = Window.partitionBy("from_date").orderBy("to_date").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = dated.select(F.explode("starts").alias("from_date"), F.col("date").alias("to_date"), "listeners") \
+        .select("from_date", "to_date", F.theta_union_agg("listeners", lg_k).over(growing).alias("active"))
+
+    def estimate(sketch: Column) -> Column:
+        return F.when(F.col("is_first"), 0.0).otherwise(F.theta_sketch_estimate(sketch).cast("double"))
+    return ranges.join(before, "from_date").select(
+        "from_date", "to_date", F.theta_sketch_estimate("active").cast("double").alias("listeners_est"),
+        estimate(F.theta_intersection("active", "before")).alias("returned_est"),
+        estimate(F.theta_difference("before", "active")).alias("left_est"))
+
+
 def approx_quantiles(values: DataFrame, column: str, quantiles: Sequence[float],
                      accuracy: int = 10_000) -> DataFrame:
     """(quantile, value) rows: for each q a population value whose rank is within N / accuracy

@@ -1,4 +1,4 @@
-"""Per-listener timelines: inactivity sessions and subscription-level history.
+"""Per-listener timelines: inactivity sessions, subscription-level history and the level in force at a time.
 
 Both walk each listener's events in time order with the bucketed operators of ``sequences``,
 so the busiest listener is spread over many tasks (one per hour of their activity) rather
@@ -7,10 +7,11 @@ than sorted by one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import timeparts as tp
+from ..session import written
 from .activity import is_play
 from .sequences import running_count, time_bucket, with_neighbor
 
@@ -58,3 +59,33 @@ def user_level_history(events: DataFrame) -> DataFrame:
         tp.start_time("ts").alias("valid_from"),
         tp.start_time("next_ts").alias("valid_to"),
         F.col("next_ts").isNull().alias("is_current"))
+
+
+def level_in_force(songplays: DataFrame, history: DataFrame) -> DataFrame:
+    """Each row of ``songplays`` with the interval of ``history`` (see ``user_level_history``) that covers its
+    start_time: level_in_force, valid_from, valid_to, and whether the stored level agrees.
+
+    An interval covers its start but not its end. All four are NULL where none does: for rows without
+    listener or time, unknown listeners and plays before the first interval. Plays meet intervals by
+    listener and day: those that start on the day, and the one carried into it. So a busy listener is
+    spread over tasks, and a long interval isn't repeated for each of its days.
+    """
+    day = F.to_date("valid_from")
+    spans = written(history.where(F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to"))).select(
+        F.col("user_id").cast("long").alias("user_id"), F.col("level").alias("level_in_force"), "valid_from", "valid_to"), "levels")
+    placed = F.col("user_id").isNotNull() & F.col("start_time").isNotNull()
+    plays = songplays.select("songplay_id", "user_id", "start_time", "level")
+    timed = plays.where(placed).withColumn("_day", F.to_date("start_time"))
+    span = F.struct("valid_from", "valid_to", "level_in_force")
+    started = spans.select("user_id", day.alias("_day"), span.alias("_span"))
+    visited = timed.select("user_id", "_day", F.lit(None).cast(started.schema["_span"].dataType).alias("_span")).distinct()
+    before = Window.partitionBy("user_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = started.unionByName(visited).groupBy("user_id", "_day").agg(F.max("_span").alias("_newest")) \
+        .select("user_id", "_day", F.last("_newest", ignorenulls=True).over(before).alias("_span"))
+    covering = started.unionByName(carried.where(F.col("_span").isNotNull())).select("user_id", "_day", "_span.*")
+    inside = (F.col("start_time") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("start_time") < F.col("valid_to")))
+    joined = timed.alias("p").join(
+        covering.alias("s"), (F.col("p.user_id") == F.col("s.user_id")) & (F.col("p._day") == F.col("s._day")) & inside, "left")
+    found = joined.select("songplay_id", "p.user_id", "start_time", "level", "level_in_force", "valid_from", "valid_to")
+    every = found.unionByName(plays.where(~placed), allowMissingColumns=True)
+    return every.withColumn("agrees", F.col("level") == F.col("level_in_force"))

@@ -139,6 +139,23 @@ def hourly_traffic_by_level(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return counts.withColumnRenamed("n", "songplay_count")
 
 
+def traffic_rollup(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Fact rows and exact distinct listeners per hour, day, month, year and over all time, each by
+    subscription level and over all levels. Columns that a total runs over are NULL.
+
+    Fact rows are first added up per listener and hour. Each listener then counts once per total, so
+    no total, the grand one included, gathers its listeners in one task."""
+    st = tp.start_time("ts")
+    time = {"year": tp.year(st), "month": tp.month(st), "day": tp.day(st), "hour": tp.hour(st)}
+    by = {**{name: part.cast("int") for name, part in time.items()}, "level": F.col("level"), "user_id": F.col("userId")}
+    hourly = fact_rows_by(_dated(events), catalog, by)
+    grains = [[*list(time)[:n], *level, "user_id"] for n in range(len(time) + 1) for level in ([], ["level"])]
+    per_listener = hourly.groupingSets([[F.col(c) for c in grain] for grain in grains], *[F.col(c) for c in by]) \
+        .agg(F.sum("n").alias("n"), F.grouping_id().alias("_grain"))
+    return per_listener.groupBy("_grain", *time, "level").agg(
+        F.sum("n").cast("long").alias("songplay_count"), F.count("user_id").alias("listeners")).drop("_grain")
+
+
 def top_artists_by_week(events: DataFrame, catalog: DataFrame, artists: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most played artist names of each ISO week, ranked as ``top_artists`` ranks them."""
     week = ["iso_year", "iso_week"]

@@ -16,22 +16,31 @@ Queries (start function / reader):
 * ``artist_play_counts`` - running plays per reported artist;
 * ``dedupe_events`` - each distinct event row once;
 * ``song_match_rate`` - plays per date whose title is in the catalog;
-* ``active_users_sliding`` - exact distinct listeners per 1-hour window every 15 minutes.
+* ``active_users_sliding`` - exact distinct listeners per 1-hour window every 15 minutes;
+* ``upgrade_conversions`` - views of the Upgrade page with the upgrade submitted within a week;
+* ``error_alerts``     - listeners who keep running into errors, until a day without one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from .. import schemas
 from ..functions import timeparts as tp
+from ..functions.shipping import ship_by_value
 from ..operators.activity import is_play
 from ..sources import event_log
 from . import sinks
 
+ship_by_value(__name__)
+
 EVENT_COLUMNS = [f.name for f in schemas.STAGING_EVENTS.fields]
 
 
@@ -188,3 +197,82 @@ def read_session_windows(spark: SparkSession, out: str) -> DataFrame:
         (epoch + F.col("start_s") * seconds).alias("session_start"),
         (epoch + (F.col("last_s") + F.lit(SESSION_GAP_SECONDS)) * seconds).alias("session_end"),
         "events")
+
+
+# Upgrades.
+
+CONVERSION_MS = 7 * tp.MS_PER_DAY
+CONVERSIONS = T.StructType([T.StructField("user_id", T.IntegerType()), T.StructField("view_ms", T.LongType()),
+                            T.StructField("submit_ms", T.LongType())])
+
+
+def upgrade_conversions(events: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Pair views of the Upgrade page with the listener's submissions up to a week later, as either arrives.
+
+    The join keeps both sides in its state, so a view waits for its submission over any number of restarts and
+    a late view finds one that came before it. Both meet by listener and week, a submission in its own week
+    and the one before, which spreads a listener's state. Each view is also written on its own, as unanswered."""
+    known = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
+    week = F.floor(F.col("ts") / F.lit(CONVERSION_MS))
+    views = known.where(F.col("page") == "Upgrade").select(F.col("userId").alias("user_id"), F.col("ts").alias("view_ms"), week.alias("week"))
+    submits = known.where(F.col("page") == "Submit Upgrade").select(
+        F.col("userId").alias("submitter"), F.col("ts").alias("submit_ms"), F.explode(F.array(week, week - 1)).alias("submit_week"))
+    pairs = views.join(submits, (F.col("user_id") == F.col("submitter")) & (F.col("week") == F.col("submit_week"))
+                       & (F.col("submit_ms") - F.col("view_ms")).between(0, CONVERSION_MS))
+    unanswered = views.withColumn("submit_ms", F.lit(None).cast("long"))
+    names = CONVERSIONS.fieldNames()
+    return sinks.append_files(pairs.select(*names).unionByName(unanswered.select(*names)), out, checkpoint)
+
+
+def read_upgrade_conversions(spark: SparkSession, out: str) -> DataFrame:
+    """Each view so far with the first submission within a week, NULL if there is none."""
+    from ..sources.tables import read_parquet_or_empty
+    return read_parquet_or_empty(spark, out, CONVERSIONS).groupBy("user_id", "view_ms").agg(F.min("submit_ms").alias("submit_ms"))
+
+
+# Errors.
+
+ALERT_GAP_MS = tp.MS_PER_DAY
+BURSTS = T.StructType([T.StructField("user_id", T.IntegerType()), *[
+    T.StructField(name, T.LongType()) for name in ("first_ms", "opened_ms", "closed_ms", "errors")]])
+_BURST_STATE = T.StructType([T.StructField(name, T.ArrayType(T.LongType())) for name in ("first", "second", "last", "errors")])
+
+
+def _with_error(bursts: list[tuple], ts: int) -> list[tuple]:
+    """``bursts`` (first, second, last, errors) with one more error, which may extend one or join two."""
+    near = [b for b in bursts if b[0] - ALERT_GAP_MS <= ts <= b[2] + ALERT_GAP_MS]
+    times = sorted([ts, *[t for b in near for t in b[:2] if t is not None]])
+    joined = (times[0], times[1] if near else None, max([ts, *[b[2] for b in near]]), 1 + sum(b[3] for b in near))
+    return [*[b for b in bursts if b not in near], joined]
+
+
+def _follow_errors(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Update one listener's bursts; emit those that changed, and those that others swallowed with 0 errors."""
+    before = list(zip(*state.get)) if state.exists else []
+    bursts = before
+    for batch in batches:
+        for ts in batch["ts"].tolist():
+            bursts = _with_error(bursts, ts)
+    state.update(tuple(list(column) for column in zip(*bursts)))
+    alerts = {b[0]: b for b in bursts if b[3] > 1}
+    rows = [(key[0], b[0], b[1], b[2] + ALERT_GAP_MS, b[3]) for b in alerts.values() if b not in before]
+    rows += [(key[0], b[0], b[1], b[2] + ALERT_GAP_MS, 0) for b in before if b[3] > 1 and b[0] not in alerts]
+    yield pd.DataFrame(rows, columns=BURSTS.fieldNames())
+
+
+def error_alerts(events: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Raise an alert at a listener's second error within a day, and keep it open until a day has passed without one.
+
+    State holds each listener's bursts of errors, a few numbers each. An alert is written when it opens, with
+    the time at which it closes, and again whenever another error puts that off or a late one joins two alerts.
+    Repeated deliveries of an error are dropped first."""
+    errors = events.where((F.col("status") == 404) & F.col("userId").isNotNull() & F.col("ts").isNotNull()) \
+        .select("userId", "ts").dropDuplicates()
+    bursts = errors.groupBy("userId").applyInPandasWithState(_follow_errors, BURSTS, _BURST_STATE, "update", GroupStateTimeout.NoTimeout)
+    return sinks.changelog(bursts, out, checkpoint)
+
+
+def read_error_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """user_id, opened_ms, closed_ms and errors of each alert so far."""
+    bursts = sinks.read_changelog(spark, out, BURSTS, ["user_id", "first_ms"])
+    return bursts.where("errors > 1").select("user_id", "opened_ms", "closed_ms", "errors")

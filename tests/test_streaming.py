@@ -21,6 +21,8 @@ STREAMS = {
     "stream_active_users_sliding": (streams.active_users_sliding, streams.read_active_users_sliding),
     "stream_session_windows": (streams.session_windows, streams.read_session_windows),
     "stream_dedupe_events": (streams.dedupe_events, streams.read_deduped_events),
+    "stream_upgrade_conversions": (streams.upgrade_conversions, streams.read_upgrade_conversions),
+    "stream_error_alerts": (streams.error_alerts, streams.read_error_alerts),
 }
 
 CHANGELOG_KEYS = {
@@ -28,6 +30,7 @@ CHANGELOG_KEYS = {
     "stream_artist_play_counts": (streams.ARTIST_PLAYS, ["artist"]),
     "stream_active_users_sliding": (streams.ACTIVE_USERS, ["window_start"]),
     "stream_session_windows": (streams.ACTIVITY, ["user_id", "slot"]),
+    "stream_error_alerts": (streams.BURSTS, ["user_id", "first_ms"]),
 }
 
 
@@ -52,7 +55,7 @@ def test_stream_survives_restarts(spark, data_root, name):
         query = start(stream_sources.listen_event_stream(spark, landing), out, checkpoint)
         query.awaitTermination()
         assert query.exception() is None
-        if i == 1 and name != "stream_dedupe_events":
+        if i == 1 and name in CHANGELOG_KEYS:
             # Compacting the changelog between runs changes nothing a reader sees.
             before = sorted(map(repr, read(spark, out).collect()))
             sinks.compact_changelog(spark, out, *CHANGELOG_KEYS[name])
