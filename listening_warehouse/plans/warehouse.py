@@ -226,18 +226,23 @@ def build_star_resumable(wh: Warehouse, run_id: str, events: DataFrame | None =
     return committed
 
 
-def append_songplays(wh: Warehouse, new_events: DataFrame, catalog: DataFrame, batch_id: str,
-                     **join_options) -> bool:
+def _digest(rows: DataFrame) -> str:
+    """Tells sets of rows apart, in whatever order or files they come."""
+    sums = [F.sum(F.xxhash64(F.lit(seed), *rows.columns).cast("decimal(38,0)")) for seed in (1, 2)]
+    return "-".join(str(value) for value in rows.agg(F.count(F.lit(1)), *sums).first())
+
+
+def append_songplays(wh: Warehouse, new_events: DataFrame, catalog: DataFrame, **join_options) -> bool:
     """Append fact rows for ``new_events`` only, ids continuing after the stored maximum.
 
-    The fact segment is committed together with ``batch_id``; a batch already committed is
-    skipped, so a rerun adds nothing. Returns whether rows were appended.
+    The fact segment is committed together with a digest of the events, so the same events add nothing when
+    they come again, under whatever name. Returns whether rows were appended.
     """
-    run_id = "songplay-increments"
-    if batch_id in wh.steps_done(run_id):
+    run_id, batch = "songplay-increments", _digest(new_events)
+    if batch in wh.steps_done(run_id):
         return False
     facts = star.with_songplay_ids(star.songplays(new_events, catalog, **join_options), next_songplay_id(wh))
-    wh.commit([Pending("songplay_table", "append", wh.write_segment("songplay_table", facts), step=batch_id)], run_id)
+    wh.commit([Pending("songplay_table", "append", wh.write_segment("songplay_table", facts), step=batch)], run_id)
     return True
 
 

@@ -143,6 +143,14 @@ LOADER_CASES = [
     ('{"name":""}', "$['name']", "string", ""),
     ('{"userId":"abc"}', "$['userId']", "int", "fail"),
     ('{"userId":1.7}', "$['userId']", "int", "fail"),
+    ('{"userId":1e-13}', "$['userId']", "int", "fail"),
+    ('{"userId":"1e-20"}', "$['userId']", "int", "fail"),
+    ('{"userId":100e-3}', "$['userId']", "int", "fail"),
+    ('{"userId":1.25e1}', "$['userId']", "int", "fail"),
+    ('{"userId":1e-99999999999}', "$['userId']", "int", "fail"),
+    ('{"userId":1.250e2}', "$['userId']", "int", 125),
+    ('{"userId":39000E-3}', "$['userId']", "int", 39),
+    ('{"userId":-0.00e-40}', "$['userId']", "int", 0),
     ('{"userId":3000000000}', "$['userId']", "int", "fail"),
     ('{"userId":', "$['userId']", "int", "fail"),
     ('{"userId":1}{"userId":2}', "$['userId']", "int", "fail"),
@@ -163,6 +171,14 @@ def test_loader_case(spark, record, path, dtype, expected):
         assert row["_fault"] is None and row["v"] == expected
 
 
+def test_deeply_nested_lines_are_told_apart():
+    """Made-up lines, nested deeper than the JSON decoder can follow."""
+    deep = "[" * 100_000 + '{"a": [1, "]"], "b": {}}' + "]" * 100_000
+    for line, kind in ((deep, jr.MALFORMED), (deep + " {}", jr.MULTIPLE), (deep + deep, jr.MULTIPLE), ("[" * 100_000, jr.MALFORMED),
+                       (deep.replace("1, ", "1 ") + " 2", jr.MALFORMED), (deep.replace("{}}", "{}]") + " 2", jr.MALFORMED), ("1 2", jr.MULTIPLE)):
+        assert jr._kind_of_broken_json(line) == kind
+
+
 def test_bad_record_fails_the_load_and_commits_nothing(spark):
     # Made-up log lines: one good record, one blank line and one that is not JSON.
     lines = spark.createDataFrame(
