@@ -3,8 +3,8 @@
 Each step relinks a node's neighbours to the smallest node it knows (Kiveris and others,
 "Connected Components in MapReduce and Beyond", 2014). The edges end as one star per
 component, centred on its smallest node, after a number of rounds that grows with the
-logarithm of the component's size. Minima are combined before they are shuffled, and a node
-with very many links is spread over tasks by the join's skew handling.
+logarithm of the component's size. Minima are combined before they are shuffled, and written before they are
+joined: so both sides of a join are read from tables, and adaptive execution can split a node with very many links.
 """
 
 from __future__ import annotations
@@ -31,10 +31,11 @@ def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
             break
         both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")) \
             .unionByName(edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-        nearest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        nearest = saved(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "nearest")
         large = both.where(F.col("v") > F.col("u")).join(nearest, "u") \
             .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
-        smallest = large.groupBy("a").agg(F.min("b").alias("m"))
+        large = saved(large, "large-star")
+        smallest = saved(large.groupBy("a").agg(F.min("b").alias("m")), "smallest")
         small = large.join(smallest, "a").where(F.col("b") != F.col("m")) \
             .select(F.col("b").alias("a"), F.col("m").alias("b")) \
             .unionByName(smallest.select("a", F.col("m").alias("b"))).distinct()

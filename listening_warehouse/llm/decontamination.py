@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.shipping import ship_by_value
-from .text_columns import with_text_column
+from .text_columns import free_names, with_text_column
 from .toxicity import _WORDS
 from .word_hashes import mix, word_hashes
 
@@ -177,6 +177,6 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text").distinct().collect()
         index = PassageIndex([(r["item_id"], r["text"].encode()) for r in rows], edit_share, least_bytes)
-        names.append(f"_leaks_{block}")
+        names += free_names(result, f"_leaks_{block}")
         result = with_text_column(result, text_column, names[-1], LEAKS, index.leaks)
     return result.withColumn("leaks", F.concat(*names)).drop(*names)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .spans import located
+from .text_columns import free_names
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -86,9 +87,10 @@ def _spans(text: Column, patterns: dict[str, str], hints: dict[str, str], base:
 def with_spans(docs: DataFrame, text_column: str = "text", name: str = "spans") -> DataFrame:
     """``docs`` with all base spans and those candidates that overlap none of them."""
     text = F.coalesce(F.col(text_column), F.lit(""))
-    found = docs.withColumn("_base", _spans(text, _BASE, _HINT, True)).withColumn("_more", _spans(text, _WIDER, _WIDER_HINT, False))
-    apart = F.filter("_more", lambda c: ~F.exists("_base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
-    return found.withColumn(name, F.concat("_base", apart)).drop("_base", "_more")
+    base, more = free_names(docs, "_base", "_more")
+    found = docs.withColumn(base, _spans(text, _BASE, _HINT, True)).withColumn(more, _spans(text, _WIDER, _WIDER_HINT, False))
+    apart = F.filter(more, lambda c: ~F.exists(base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
+    return found.withColumn(name, F.concat(base, apart)).drop(base, more)
 
 
 @dataclass

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from ..functions.shipping import ship_by_value
 from .saved import saved
 from .suffix_array import repeated_starts
-from .text_columns import with_text_column
+from .text_columns import free_names, with_text_column
 from .word_hashes import byte_sums, mix
 
 ship_by_value(__name__)
@@ -119,18 +119,21 @@ def remove_repeated_passages(docs: DataFrame, text_column: str = "text", id_colu
     new names are replaced, all others pass through. Cutting may leave part of a character, so
     ``kept`` is binary.
     """
-    new = ["n_bytes", "n_removed", "n_spans", "kept", "k1", "k2"]
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    keyed = docs.drop(*[c for c in new if c in docs.columns]) \
-        .withColumn("k1", F.xxhash64(id_column, text)).withColumn("k2", F.xxhash64(text, F.lit(1)))
+    others = [c for c in docs.columns if c not in ("n_bytes", "n_removed", "n_spans", "kept")]
+    given = F.coalesce(F.col(text_column), F.lit(""))
+    # In a column of their own, the given columns clash with none made here.
+    row, = free_names(docs, "_row")
+    keyed = docs.select(F.struct(*docs.columns).alias(row), F.xxhash64(id_column, given).alias("k1"), F.xxhash64(given, F.lit(1)).alias("k2"))
+    text = F.coalesce(F.col(row)[text_column], F.lit(""))
     listed = with_text_column(keyed.select("k1", "k2", text.alias("text")).where(F.octet_length("text") >= length), "text", "runs", _RUNS,
                               lambda texts: [runs_of(t, length, gram) for t in texts])
     runs = saved(listed.select("k1", "k2", F.octet_length("text").alias("n_bytes"), F.inline("runs")), "runs")
-    common = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    # Written first, so that the join can split an anchor with very many runs over tasks.
+    common = saved(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "anchors")
     shared = saved(runs.join(common, "anchor"), "shared-runs")
-    kinds = shared.groupBy("anchor", "content").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("k1", "k2", "start", "size")).alias("at"))
-    variants = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants")).where("variants > 1")
+    kinds = saved(shared.groupBy("anchor", "content").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("k1", "k2", "start", "size")).alias("at")), "kinds")
+    variants = saved(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants")).where("variants > 1"), "variants")
     compared = kinds.join(variants, "anchor").select("anchor", "content", "variants", "at.*")
     wanted = saved(compared, "compared-runs")
     total = wanted.agg(F.sum(F.col("size") + length)).first()[0] or 0
@@ -156,8 +159,8 @@ def remove_repeated_passages(docs: DataFrame, text_column: str = "text", id_colu
     cuts = spans.mapInPandas(_kept, "k1 long, k2 long, n_removed long, n_spans long, keep array<struct<a:long,b:long>>")
     data = text.cast("binary")
     pieces = F.transform("keep", lambda s: F.hex(F.substring(data, s["a"].cast("int") + 1, (s["b"] - s["a"]).cast("int"))))
-    return keyed.join(cuts, ["k1", "k2"], "left").withColumn("n_bytes", F.octet_length(text).cast("long")) \
-        .withColumn("n_removed", F.coalesce("n_removed", F.lit(0).cast("long"))) \
-        .withColumn("n_spans", F.coalesce("n_spans", F.lit(0).cast("long"))) \
-        .withColumn("kept", F.when(F.col("keep").isNull(), data).otherwise(F.unhex(F.array_join(pieces, "")))) \
-        .drop("k1", "k2", "keep")
+    nothing = F.lit(0).cast("long")
+    return keyed.join(cuts, ["k1", "k2"], "left").select(
+        *[F.col(row)[c].alias(c) for c in others], F.octet_length(text).cast("long").alias("n_bytes"),
+        F.coalesce("n_removed", nothing).alias("n_removed"), F.coalesce("n_spans", nothing).alias("n_spans"),
+        F.when(F.col("keep").isNull(), data).otherwise(F.unhex(F.array_join(pieces, ""))).alias("kept"))

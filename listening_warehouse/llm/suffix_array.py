@@ -156,19 +156,7 @@ def repeated_starts(text: np.ndarray, length: int) -> np.ndarray:
     if len(text) <= length:
         return found
     order = suffix_array(text)
-    a, b = order[1:], order[:-1]
-    near = np.maximum(a, b) + length <= len(text)
-    a, b = a[near], b[near]
-    # Neighbours that differ near the end of the stretch need no full comparison.
-    for back in (1, length // 2, length):
-        equal = text[a + length - back] == text[b + length - back]
-        a, b = a[equal], b[equal]
-    for at in range(0, len(a), 8192):
-        x, y = a[at:at + 8192], b[at:at + 8192]
-        for start in range(0, length, 64):
-            span = np.arange(start, min(start + 64, length))
-            equal = (text[x[:, None] + span] == text[y[:, None] + span]).all(axis=1)
-            x, y = x[equal], y[equal]
-        found[x] = True
-        found[y] = True
+    long = common_prefixes(text, order, length)[order[1:]] >= length
+    found[order[1:][long]] = True
+    found[order[:-1][long]] = True
     return found

@@ -16,6 +16,17 @@ ship_by_value(__name__)
 _ROWS = 256
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, each with underscores added until ``df`` has no such column."""
+    held, found = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in held:
+            name += "_"
+        held.add(name.lower())
+        found.append(name)
+    return found
+
+
 def with_text_column(docs: DataFrame, text_column: str, name: str, kind: T.DataType,
                      compute: Callable[[list[bytes]], list]) -> DataFrame:
     """``docs`` with column ``name`` holding ``compute`` of the texts' UTF-8 bytes (null: none).

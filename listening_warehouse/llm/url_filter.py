@@ -33,17 +33,32 @@ def path_of(place: Column) -> Column:
     return F.coalesce(F.regexp_extract(place, r"^[^/?]*([^?]*)", 1), F.lit(""))
 
 
+def _without_dots(place: Column) -> Column:
+    """An address whose ``.`` and ``..`` steps are taken."""
+    def step(taken: Column, part: Column) -> Column:
+        up = F.slice(taken, 1, F.greatest(F.size(taken) - 1, F.lit(1)))  # the host stays
+        return F.when(part == "..", up).when(part == ".", taken).otherwise(F.concat(taken, F.array(part)))
+    path = F.regexp_extract(place, r"^[^?]*", 0)
+    query = F.substr(place, F.char_length(path) + F.lit(1))
+    taken = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step)
+    return F.concat(F.array_join(taken, "/"), query)
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
-    """(src, dst) addresses joined by a page's canonical link or its redirect. Targets may be
-    absolute, start with ``//`` or start with ``/``; others are left out."""
+    """(src, dst) addresses joined by a page's canonical link or its redirect. Targets are absolute or
+    relative to the page's scheme, host, path or folder; other schemes, such as ``mailto:``, are left out."""
     html = pages.where(F.col("html").rlike(r"(?i)canonical|http-equiv")).select(address(F.col("url")).alias("src"), "url", "html")
     canonical = r"""(?i)<link\b(?=[^>]*\brel=["']?canonical\b)[^>]*\bhref=["']?([^"'\s>]+)"""
     refresh = r"""(?i)<meta\b(?=[^>]*\bhttp-equiv=["']?refresh\b)[^>]*\burl=["']?([^"'\s>]+)"""
     found = html.select("src", "url", F.explode(F.concat(
         F.regexp_extract_all("html", F.lit(canonical), 1), F.regexp_extract_all("html", F.lit(refresh), 1))).alias("target"))
-    target = F.when(F.contains("target", F.lit("://")), F.col("target")) \
+    host, page = host_of(F.col("src")), F.concat(host_of(F.col("src")), path_of(F.col("src")))
+    folder = F.when(page == host, F.concat(host, F.lit("/"))).otherwise(F.regexp_extract(page, "^.*/", 0))
+    near = F.when(F.startswith("target", F.lit("/")), F.concat(host, "target")) \
+        .when(F.col("target").rlike("^[?#]"), F.concat(page, "target")).otherwise(F.concat(folder, "target"))
+    target = F.when(F.col("target").rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), F.col("target")) \
         .when(F.startswith("target", F.lit("//")), F.concat(F.lit("http:"), "target")) \
-        .when(F.startswith("target", F.lit("/")), F.concat(F.lit("http://"), host_of(F.col("src")), "target"))
+        .when(~F.col("target").rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.concat(F.lit("http://"), _without_dots(near)))
     return found.select("src", address(target).alias("dst")).where(F.col("dst").isNotNull())
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from listening_warehouse.llm import byte_bpe, personal_data, secret_scan
 from listening_warehouse.llm.chat_format import conversation_digests, format_conversations
 from listening_warehouse.llm.decontamination import with_leaks
+from listening_warehouse.llm.repeated_passages import remove_repeated_passages
 from listening_warehouse.llm.toxicity import fit_toxicity, score_toxicity
-from listening_warehouse.llm.url_filter import judge_pages
+from listening_warehouse.llm.url_filter import alias_links, judge_pages
 
 
 def test_bpe_equals_tiktoken_and_decodes(spark):
@@ -167,6 +168,35 @@ def test_long_tokens_are_candidates(spark):
     assert sorted((r.doc_id, r.start, r.end) for r in secret_scan.find_candidates(docs).collect()) == [(1, 9, 522), (2, 0, 128_000)]
 
 
+def test_candidates_may_lack_digits_and_findings(spark):
+    docs = spark.createDataFrame([(1, 'password: "QwErTyUiOpAsDfGhJk"'), (2, "an extraordinarily long word")], "doc_id long, text string")  # made up
+    assert [(r.doc_id, r.candidate) for r in secret_scan.find_candidates(docs).collect()] == [(1, "QwErTyUiOpAsDfGhJk")]
+    none = spark.createDataFrame([], "candidate string, before string, after string, label int")
+    model = secret_scan.fit_secret_model(none)
+    assert [(r.doc_id, r.score) for r in secret_scan.scan_secrets(docs, model).collect()] == [(1, 0.5)]
+    assert secret_scan.scan_secrets(docs.limit(0), model).count() == 0
+
+
+def test_links_relative_to_the_page(spark):
+    def link(target):
+        return f'<link rel="canonical" href="{target}">'
+    pages = [("http://A.org/x/y?q=1", link(t)) for t in ("next.html", "?p=2", "../up/./z", "/top", "//b.org/c", "mailto:me", "#part", "https://b.org/d#e")]
+    pages += [("http://a.org", link("first")), ("http://a.org/x", '<meta http-equiv="refresh" content="0; url=../../../r">')]
+    got = {(r.src, r.dst) for r in alias_links(spark.createDataFrame(pages, "url string, html string")).collect()}
+    page = "a.org/x/y?q=1"
+    assert got == {(page, p) for p in ("a.org/x/next.html", "a.org/x/y?p=2", "a.org/up/z", "a.org/top", "b.org/c", "a.org/x/y", "b.org/d")} \
+        | {("a.org", "a.org/first"), ("a.org/x", "a.org/r")}
+
+
+def test_other_columns_pass_through(spark):
+    names = ["keep", "k1", "k2", "_bytes", "_base", "_more", "_leaks_0", "row"]
+    docs = spark.createDataFrame([(1, "a b c", *names), (2, None, *names)], "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    benchmark = spark.createDataFrame([(7, "b c")], "item_id long, text string")
+    for made in (remove_repeated_passages(docs), with_leaks(docs, benchmark), personal_data.with_spans(docs)):
+        assert {tuple(r[n] for n in names) for r in made.collect()} == {tuple(names)}
+        assert made.count() == 2
+
+
 @pytest.mark.parametrize("name", ["documents", "conversations"])
 def test_tables_with_odd_rows_run(spark, odd, name):
     table = spark.read.parquet(f"{odd}/{name}.parquet")
