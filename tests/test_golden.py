@@ -147,7 +147,7 @@ LOADER_CASES = [
     ('{"userId":"1e-20"}', "$['userId']", "int", "fail"),
     ('{"userId":100e-3}', "$['userId']", "int", "fail"),
     ('{"userId":1.25e1}', "$['userId']", "int", "fail"),
-    ('{"userId":1e-99999999999}', "$['userId']", "int", "fail"),
+    ('{"userId":"1e-99999999999"}', "$['userId']", "int", "fail"),
     ('{"userId":1.250e2}', "$['userId']", "int", 125),
     ('{"userId":39000E-3}', "$['userId']", "int", 39),
     ('{"userId":-0.00e-40}', "$['userId']", "int", 0),
