@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import schemas
-from .operators import activity, cancellations, graphs, models, sketches, star, timelines
+from .operators import activity, cancellations, graphs, models, profiles, sketches, star, timelines
 from .plans import reports, warehouse
 from .plans.warehouse import Warehouse
 from .session import new_work_dir, written
@@ -313,6 +313,22 @@ def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.peak_concurrent_plays(_events(spark, data_dir))
 
 
+def monthly_artist_royalties(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.monthly_artist_royalties(_events(spark, data_dir))
+
+
+def profile_staging_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps, variety and dominant values of every column of both staging tables."""
+    parts = [profiles.profile_columns(tables.read(spark, data_dir, name), name) for name in ("listen_events", "song_catalog")]
+    return parts[0].unionByName(parts[1])
+
+
+def raw_json_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys of the raw event and song files by kind of value, and whether loading uses them."""
+    lines = profiles.json_key_report(_lines(spark, data_dir), "line", "event_log_lines", schemas.STAGING_EVENTS.fieldNames())
+    return lines.unionByName(profiles.json_key_report(_files(spark, data_dir), "body", "song_files", schemas.STAGING_SONGS.fieldNames()))
+
+
 def unusual_traffic_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.unusual_traffic_hours(_events(spark, data_dir))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import timeparts as tp
 from ..plans.reports import top_k
+from ..session import written
 
 PLAY = "NextSong"
 
@@ -243,6 +244,18 @@ def upgrade_funnel(events: DataFrame) -> DataFrame:
         any_row((F.col("level") == "paid") & (F.col("ts") > view)).alias("paid_after"))
 
 
+def monthly_artist_royalties(events: DataFrame) -> DataFrame:
+    """What each artist earns per month if every paying listener's fee, 1 a month, is split among the artists
+    that this listener played, by plays. Redelivered events count once."""
+    known = F.col("userId").isNotNull() & F.col("ts").isNotNull() & F.col("artist").isNotNull()
+    plays = dedupe_events(events.where(is_play() & (F.col("level") == "paid") & known))
+    month = F.trunc(tp.event_date("ts"), "month").alias("month")
+    played = plays.groupBy(month, "userId", "artist").agg(F.count(F.lit(1)).alias("plays"))
+    share = F.col("plays") / F.sum("plays").over(Window.partitionBy("month", "userId"))
+    return played.withColumn("share", share).groupBy("month", "artist").agg(
+        F.sum("plays").alias("plays"), F.count("userId").alias("listeners"), F.sum("share").alias("payout"))
+
+
 def top_k_per_group(counts: DataFrame, group: str, item: str, count: str, k: int,
                     spread: int = 64) -> DataFrame:
     """The ``k`` items with the highest ``count`` in each group (ties by item ascending), with
@@ -301,7 +314,8 @@ def identify_played_songs(events: DataFrame, catalog: DataFrame) -> DataFrame:
     gap = F.abs(F.col("duration") - F.col("length"))
     best = asked.join(records, ["_title", "_name"]).groupBy(*reported).agg(
         F.min(F.struct(gap.isNull().alias("unknown"), gap.alias("gap"), "song_id", "artist_id")).alias("_best"))
-    found = best.select(*[F.col(c).alias(f"_{c}") for c in reported], "_best.song_id", "_best.artist_id")
+    # Written first, so that the join can split the plays of a very popular song over tasks.
+    found = written(best.select(*[F.col(c).alias(f"_{c}") for c in reported], "_best.song_id", "_best.artist_id"), "identified-songs")
     same = (F.col("song") == F.col("_song")) & (F.col("artist") == F.col("_artist")) & F.col("length").eqNullSafe(F.col("_length"))
     return plays.join(found, same, "left").select(*plays.columns, "song_id", "artist_id")
 
