@@ -167,6 +167,13 @@ def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_log.parse_lines(_lines(spark, data_dir), event_log.path_targets(_paths(spark, data_dir)))
 
 
+def monthly_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One load for each month in which files landed; what every table held after each."""
+    wh = _warehouse(spark, "monthly-load")
+    wh.reset()
+    return warehouse.load_by_month(wh, _lines(spark, data_dir), _paths(spark, data_dir), _files(spark, data_dir))
+
+
 def event_line_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log file: lines, and how many are blank, malformed, multiple, not_object,
     bad_value or loaded."""

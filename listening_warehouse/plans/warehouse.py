@@ -17,6 +17,8 @@ Steps for running the warehouse day after day:
 * ``append_songplays``  - fact rows for a new batch of staged events, ids continuing;
 * ``refresh_songplays`` - match stored facts with catalog records that arrived later;
 * ``extend_time``       - add only unseen event seconds to the time table;
+* ``load_landed``       - all of the above for what landed since the last run; ``load_by_month``
+  runs it month by month;
 * ``merge_users`` / ``merge_songs`` / ``merge_artists`` - upserts of one-row-per-key dimensions.
 """
 
@@ -93,17 +95,20 @@ def event_quarantine(wh: Warehouse) -> DataFrame:
     return event_log.refine_reason(bad.select("file_path", "line_no", "line", "reason"))
 
 
-def land_song_files(wh: Warehouse, files: DataFrame) -> None:
-    """Single-pass song load keeping bad files aside, split by outcome like events."""
+def _song_landing_rows(files: DataFrame) -> DataFrame:
     parsed = song_files.parse_files(files)
     fault = F.col("_fault")
-    rows = parsed.select(
+    return parsed.select(
         "file_path", *song_files.SONG_COLUMNS,
         F.when(fault.isNotNull(), F.col("body")).alias("body"),
         F.when(fault == "bad_value", F.concat(F.lit("bad_value:"), F.col("_bad_column")))
         .otherwise(fault).alias("reason"),
         F.when(fault.isNull(), F.lit("staged")).otherwise(F.lit("quarantined")).alias("outcome"))
-    wh.append(SONG_LANDING, rows, partition_by=["outcome"])
+
+
+def land_song_files(wh: Warehouse, files: DataFrame) -> None:
+    """Single-pass song load keeping bad files aside, split by outcome like events."""
+    wh.append(SONG_LANDING, _song_landing_rows(files), partition_by=["outcome"])
 
 
 def landed_songs(wh: Warehouse) -> DataFrame:
@@ -345,6 +350,53 @@ def refresh_songplays(wh: Warehouse, records: DataFrame, part_id: str) -> bool:
     return True
 
 
+def load_landed(wh: Warehouse, lines: DataFrame, paths: DataFrame, files: DataFrame, run_id: str) -> None:
+    """Load newly landed event lines and song files and bring the star up to date with them.
+
+    Bad lines and files are set aside with a reason. New songs also match events of earlier runs, new events
+    meet all songs, and dimensions gain only rows they lack, so every table equals a full build from all that
+    has landed. The run commits twice, songs first; repeating it, finished or stopped, changes nothing twice.
+    """
+    done = wh.steps_done(run_id)
+
+    def landed(name: str, rows: DataFrame) -> tuple[Pending, DataFrame]:
+        segment = wh.write_segment(name, rows, partition_by=["outcome"])
+        stored = wh.spark.read.schema(schemas.ALL_TABLES[name]).parquet(f"{wh.path(name)}/{segment}")
+        return Pending(name, "append", segment, "landed"), stored.where(F.col("outcome") == "staged")
+
+    def append(name: str, rows: DataFrame) -> Pending:
+        return Pending(name, "append", wh.write_segment(name, rows), "landed")
+    if "landed" in done:
+        return
+    song_landing, songs = landed(SONG_LANDING, _song_landing_rows(files))
+    songs = songs.select(*song_files.SONG_COLUMNS)
+    refresh_songplays(wh, songs, run_id)
+    event_landing, events = landed(EVENT_LANDING, event_log.landing_rows(event_log.parse_lines(lines, event_log.path_targets(paths))))
+    events = events.select(*event_log.EVENT_COLUMNS)
+    facts = star.with_songplay_ids(star.songplays(events, wh.read("staging_songs_table")), next_songplay_id(wh))
+    # EXCEPT compares whole rows and takes NULLs as equal.
+    wh.commit([song_landing, event_landing, append("staging_events_table", events), append("songplay_table", facts), append("song_table", star.songs(songs)),
+               append("user_table", star.users(events).subtract(wh.read("user_table"))),
+               append("artist_table", star.artists(songs).subtract(wh.read("artist_table"))),
+               append("time_table", star.time(events).subtract(wh.read("time_table")))], run_id)
+
+
+def load_by_month(wh: Warehouse, lines: DataFrame, paths: DataFrame, files: DataFrame) -> DataFrame:
+    """``load_landed`` once for each UTC month in which files landed, oldest first. Returns load_month, table_name
+    and row_count: what each table held after each run, and under ``rejected`` the bad lines and files so far."""
+    month = F.trunc(F.to_date(F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' + unix_seconds(file_mtime) * INTERVAL '1' SECOND")), "month")
+    lines, files = lines.withColumn("_month", month), files.withColumn("_month", month)
+    months = [r[0] for r in lines.select("_month").union(files.select("_month")).distinct().orderBy("_month").collect()]
+    held = []
+    for landed in months:
+        now = F.col("_month") == F.lit(landed)
+        load_landed(wh, lines.where(now).drop("_month"), paths, files.where(now).drop("_month"), f"landed-{landed}")
+        rejected = event_quarantine(wh).select("reason").union(song_quarantine(wh).select("reason"))
+        counts = table_counts(wh).unionByName(rejected.agg(F.lit("rejected").alias("table_name"), F.count(F.lit(1)).alias("row_count")))
+        held.append(counts.select(F.lit(landed).cast("date").alias("load_month"), "table_name", "row_count"))
+    return reduce(DataFrame.unionByName, held) if held else table_counts(wh).limit(0).select(F.lit(None).cast("date").alias("load_month"), "*")
+
+
 @dataclass
 class EtlResult:
     counts: DataFrame

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from listening_warehouse import jobs
+from listening_warehouse import jobs, schemas
 from listening_warehouse.plans import warehouse
 from listening_warehouse.plans.tables import Warehouse
 from listening_warehouse.session import new_work_dir
@@ -89,3 +89,33 @@ def test_compaction_keeps_rows_and_later_appends(spark, data_root):
     wh.append("staging_events_table", events.where(F.col("ts").isNull()))
     reopened = Warehouse(spark, wh.root)
     assert_same_rows(_rows(reopened.read("staging_events_table")), _rows(events))
+
+
+def test_monthly_loads_equal_full_builds(spark, data_root):
+    lines, paths, files = (tables.read(spark, f"{data_root}/odd", name) for name in ("event_log_lines", "event_json_paths", "song_files"))
+    wh = Warehouse(spark, new_work_dir(spark, "test-monthly"))
+    wh.reset()
+    held = {}
+    for r in warehouse.load_by_month(wh, lines, paths, files).collect():
+        held.setdefault(r.load_month, {})[r.table_name] = r.row_count
+    for month, counts in held.items():
+        def so_far(df):
+            return df.where(F.date_format("file_mtime", "yyyy-MM") <= str(month)[:7])
+        full = Warehouse(spark, new_work_dir(spark, "test-full"))
+        full.reset()
+        warehouse.land_event_log(full, so_far(lines), paths)
+        warehouse.land_song_files(full, so_far(files))
+        events = warehouse.landed_events(full).drop("file_path", "line_no")
+        songs = warehouse.landed_songs(full).drop("file_path")
+        warehouse.build_star(full, events, songs)
+        want = {r.table_name: r.row_count for r in warehouse.star_counts(full).collect()}
+        want |= {"staging_events_table": events.count(), "staging_songs_table": songs.count(),
+                 "rejected": warehouse.event_quarantine(full).count() + warehouse.song_quarantine(full).count()}
+        assert counts == want
+    for name in schemas.STAR_TABLES:
+        mine, whole = (w.read(name).drop("songplay_id") for w in (wh, full))
+        assert mine.exceptAll(whole).isEmpty() and whole.exceptAll(mine).isEmpty()
+    facts = wh.read("songplay_table")
+    assert facts.select("songplay_id").distinct().count() == facts.count()
+    warehouse.load_by_month(wh, lines, paths, files)
+    assert {r.table_name: r.row_count for r in warehouse.table_counts(wh).collect()}.items() <= held[max(held)].items()
