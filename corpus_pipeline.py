@@ -17,8 +17,8 @@ from listening_warehouse.llm.decontamination import with_leaks
 from listening_warehouse.llm.near_duplicates import near_duplicates
 from listening_warehouse.llm.personal_data import mask_personal_data
 from listening_warehouse.llm.queries import RANK_FILE, TOXIC_FROM, toxicity_model
-from listening_warehouse.llm.saved import saved
 from listening_warehouse.llm.toxicity import score_toxicity
+from listening_warehouse.session import written
 from listening_warehouse.sources.tables import read
 
 
@@ -31,7 +31,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of near-duplicates: that with the smallest id, rows without an id last.
     Each row is judged by its own text, also where ids are missing or repeat."""
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
     groups = near_duplicates(rows, id_column="_row", words=5, percent=80).select(F.col("doc_id").alias("_row"), "component_id")
     # Rows that share an id are told apart by their texts, so the choice does not hang on how they are stored.
     order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row")
@@ -69,5 +69,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tokens of ``documents`` after all stages."""
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), name)
+        docs = written(stage(spark, docs, sf_dir), name)
     return docs
