@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .saved import saved
+from ..session import written
 
 
 def _digest(edges: DataFrame) -> tuple:
@@ -23,7 +23,7 @@ def _digest(edges: DataFrame) -> tuple:
 def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, root) for every node of ``links`` (columns src, dst) that is linked to another;
     root is the smallest node of its component. Links to null or to itself are ignored."""
-    edges = saved(links.where(F.col("src") != F.col("dst"))
+    edges = written(links.where(F.col("src") != F.col("dst"))
                   .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct(), "links")
     before = _digest(edges)
     for _ in range(max_rounds):
@@ -31,15 +31,15 @@ def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
             break
         both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")) \
             .unionByName(edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-        nearest = saved(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "nearest")
+        nearest = written(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "nearest")
         large = both.where(F.col("v") > F.col("u")).join(nearest, "u") \
             .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
-        large = saved(large, "large-star")
-        smallest = saved(large.groupBy("a").agg(F.min("b").alias("m")), "smallest")
+        large = written(large, "large-star")
+        smallest = written(large.groupBy("a").agg(F.min("b").alias("m")), "smallest")
         small = large.join(smallest, "a").where(F.col("b") != F.col("m")) \
             .select(F.col("b").alias("a"), F.col("m").alias("b")) \
             .unionByName(smallest.select("a", F.col("m").alias("b"))).distinct()
-        edges = saved(small, "links")
+        edges = written(small, "links")
         after = _digest(edges)
         if after == before:
             break

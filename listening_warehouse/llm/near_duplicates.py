@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.shipping import ship_by_value
+from ..session import written
 from .components import connected_components
-from .saved import saved
 from .word_hashes import mix, word_hashes
 
 ship_by_value(__name__)
@@ -176,7 +176,7 @@ def _confirm(percent: int):
 def _links_in_clusters(members: DataFrame, percent: int, block: int) -> DataFrame:
     """Confirmed links (src, dst) that connect what the texts of each cluster connect.
     ``members`` has id, cluster, n_shingles and shingles."""
-    weights = saved(members.groupBy("cluster").agg(F.sum("n_shingles").alias("weight")), "clusters")
+    weights = written(members.groupBy("cluster").agg(F.sum("n_shingles").alias("weight")), "clusters")
     total = weights.agg(F.sum("weight")).first()[0] or 0
     shelves = int(total // block) + 1
     sized = members.join(weights.withColumn("blocks", F.ceil(F.col("weight") / F.lit(block)).cast("int")), "cluster")
@@ -194,7 +194,7 @@ def _links_in_clusters(members: DataFrame, percent: int, block: int) -> DataFram
     targets = F.when(F.col("own") == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))
     first = large.withColumn("other", F.explode(targets)).select(
         F.xxhash64("cluster", "other").alias("cell"), *columns)
-    links = saved(run(small.unionByName(first)), "confirmed")
+    links = written(run(small.unionByName(first)), "confirmed")
     if weights.where(F.col("weight") > block).isEmpty():
         return links
     # What the first block left outside the main component meets everything else.
@@ -203,7 +203,7 @@ def _links_in_clusters(members: DataFrame, percent: int, block: int) -> DataFram
         .join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     counts = placed.groupBy("cluster", "root").agg(F.count(F.lit(1)).alias("n"))
     main = counts.groupBy("cluster").agg(F.max_by("root", F.struct("n", "root")).alias("main"))
-    loose = saved(placed.join(main, "cluster").where(F.col("root") != F.col("main"))
+    loose = written(placed.join(main, "cluster").where(F.col("root") != F.col("main"))
                   .select("cluster", "id", "n_shingles"), "loose")
     strips = loose.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / F.lit(block)).cast("int").alias("strips"))
     every = large.join(strips, "cluster")
@@ -229,17 +229,17 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     each by its own text. Other columns are ignored.
     """
     own = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("_text"))
-    sketches = saved(own.mapInArrow(_sketch(words, bands, rows), "id long, n_shingles long, set_a long, set_b long, bands array<long>"),
+    sketches = written(own.mapInArrow(_sketch(words, bands, rows), "id long, n_shingles long, set_a long, set_b long, bands array<long>"),
                      "sketches")
     same = ["set_a", "set_b", "n_shingles"]
-    distinct = saved(sketches.where((F.col("n_shingles") > 0) & F.col("id").isNotNull())
+    distinct = written(sketches.where((F.col("n_shingles") > 0) & F.col("id").isNotNull())
                      .groupBy(*same).agg(F.min("id").alias("id"), F.any_value("bands").alias("bands")), "sets")
     keyed = distinct.select("id", F.explode("bands").alias("band"))
     buckets = keyed.groupBy("band").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
     near = keyed.join(buckets, "band").select(F.col("id").alias("src"), F.col("least").alias("dst"))
-    clusters = saved(connected_components(near).select(F.col("node").alias("id"), F.col("root").alias("cluster")), "clusters")
+    clusters = written(connected_components(near).select(F.col("node").alias("id"), F.col("root").alias("cluster")), "clusters")
     sets = own.join(clusters.select("id"), "id", "left_semi").mapInArrow(_full_sets(words), "id long, shingles array<long>")
-    members = saved(sets.join(clusters, "id").withColumn("n_shingles", F.size("shingles").cast("long")), "members")
+    members = written(sets.join(clusters, "id").withColumn("n_shingles", F.size("shingles").cast("long")), "members")
     classes = connected_components(_links_in_clusters(members, percent, block))
     roots = distinct.drop("bands").join(classes.withColumnRenamed("node", "id"), "id", "left") \
         .select(*same, F.coalesce("root", "id").alias("root"))

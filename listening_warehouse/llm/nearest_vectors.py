@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.shipping import ship_by_value
-from .saved import saved
+from ..session import written
 
 ship_by_value(__name__)
 
@@ -119,7 +119,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, tables: i
                          F.coalesce(is_query, F.lit(False)).alias("is_query")) \
         .where(F.col("vec_id").isNotNull() & usable(spread)).withColumn("dims", F.size("vector")) \
         .dropDuplicates(["vec_id", "vector"])
-    filed = saved(own.mapInPandas(_file(tables), f"vec_id long, vector {stored}, is_query boolean, "
+    filed = written(own.mapInPandas(_file(tables), f"vec_id long, vector {stored}, is_query boolean, "
                                   "dims int, buckets array<int>"), "buckets")
     # Of equal vectors only the k + 1 smallest ids can be among the nearest of any query.
     alike = Window.partitionBy("vector").orderBy("vec_id")

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.shipping import ship_by_value
-from .saved import saved
+from ..session import written
 from .word_hashes import mix
 
 ship_by_value(__name__)
@@ -234,12 +234,12 @@ def frequent_phrases(docs: DataFrame, least: int = 10, text_column: str = "text"
         seen = texts.drop("_lang", "_doc").withColumn("_doc", F.lit(0).cast("long")).mapInArrow(_count_keys(bits, filters), "fingerprint long, n long")
         filters += (_filter_of(seen.groupBy("fingerprint").agg(F.sum("n").alias("n")).where(F.col("n") >= least)),)
     counts = texts.drop("_lang").mapInArrow(_count(bits, filters), "fingerprint long, check long, n long, pointer long")
-    totals = saved(counts.groupBy("fingerprint").agg(
+    totals = written(counts.groupBy("fingerprint").agg(
         F.sum("n").alias("n"), F.min("check").alias("low"), F.max("check").alias("high"), F.min("pointer").alias("pointer"))
         .where(F.col("n") >= least), "phrases")
 
     def read(rows: DataFrame) -> DataFrame:
-        wanted = saved(rows.groupBy(F.shiftrightunsigned("pointer", _DOC_SHIFT).alias("_key"))
+        wanted = written(rows.groupBy(F.shiftrightunsigned("pointer", _DOC_SHIFT).alias("_key"))
                        .agg(F.collect_list(F.struct("fingerprint", "pointer", "n")).alias("wanted")), "pointers")
         found = texts.withColumn("_key", F.shiftrightunsigned("_doc", _DOC_SHIFT)).join(wanted, "_key")
         return found.drop("_key", "_doc").mapInArrow(_read(bits), "lang string, phrase string, size int, n long")
@@ -266,7 +266,7 @@ def collocations(docs: DataFrame, first: int = 2000, least: int = 10, percent: i
     part of a longer one are left out if that has at least ``percent`` of their occurrences. Ties in score go
     by a, then by phrase. ``columns`` are those of ``frequent_phrases``, which also tells how odd rows count.
     """
-    known = saved(frequent_phrases(docs, least, **columns), "phrases")
+    known = written(frequent_phrases(docs, least, **columns), "phrases")
     words = F.split("phrase", " ")
     long = known.where("size > 1").select("lang", "phrase", "size", F.col("n").alias("a"), words.alias("words"))
     cuts = long.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1))).select(

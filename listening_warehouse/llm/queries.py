@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import written
 from ..sources.tables import read
 from . import byte_bpe, personal_data
 from .decontamination import with_leaks
@@ -14,7 +15,6 @@ from .near_duplicates import near_duplicates
 from .nearest_vectors import nearest_vectors
 from .phrases import collocations
 from .repeated_passages import remove_repeated_passages
-from .saved import saved
 from .simhash import simhash_duplicates
 from .toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from .url_filter import judge_pages
@@ -100,7 +100,7 @@ def _of_kind(kind: int):
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data."""
-    found = saved(personal_data.with_spans(read(spark, data_dir, "documents").select("doc_id", "text")).drop("text"), "spans")
+    found = written(personal_data.with_spans(read(spark, data_dir, "documents").select("doc_id", "text")).drop("text"), "spans")
     base = F.array_sort(F.filter("spans", lambda s: s["base"]))
     counts = [F.size(F.filter("spans", _of_kind(k))).cast("long").alias(f"n_{name}")
               for k, name in enumerate(personal_data.KINDS)]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.shipping import ship_by_value
-from .saved import saved
+from ..session import written
 from .suffix_array import repeated_starts
 from .text_columns import free_names, with_text_column
 from .word_hashes import byte_sums, mix
@@ -127,15 +127,15 @@ def remove_repeated_passages(docs: DataFrame, text_column: str = "text", id_colu
     text = F.coalesce(F.col(row)[text_column], F.lit(""))
     listed = with_text_column(keyed.select("k1", "k2", text.alias("text")).where(F.octet_length("text") >= length), "text", "runs", _RUNS,
                               lambda texts: [runs_of(t, length, gram) for t in texts])
-    runs = saved(listed.select("k1", "k2", F.octet_length("text").alias("n_bytes"), F.inline("runs")), "runs")
+    runs = written(listed.select("k1", "k2", F.octet_length("text").alias("n_bytes"), F.inline("runs")), "runs")
     # Written first, so that the join can split an anchor with very many runs over tasks.
-    common = saved(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "anchors")
-    shared = saved(runs.join(common, "anchor"), "shared-runs")
-    kinds = saved(shared.groupBy("anchor", "content").agg(
+    common = written(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "anchors")
+    shared = written(runs.join(common, "anchor"), "shared-runs")
+    kinds = written(shared.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("k1", "k2", "start", "size")).alias("at")), "kinds")
-    variants = saved(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants")).where("variants > 1"), "variants")
+    variants = written(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants")).where("variants > 1"), "variants")
     compared = kinds.join(variants, "anchor").select("anchor", "content", "variants", "at.*")
-    wanted = saved(compared, "compared-runs")
+    wanted = written(compared, "compared-runs")
     total = wanted.agg(F.sum(F.col("size") + length)).first()[0] or 0
     per_block = max(1, shard_bytes // (4 * length))
     located = wanted.groupBy("k1", "k2").agg(F.collect_list(F.struct("anchor", "content", "variants", "start", "size")).alias("runs"))
@@ -153,7 +153,7 @@ def remove_repeated_passages(docs: DataFrame, text_column: str = "text", id_colu
     parts = shards.groupBy("shard").applyInPandas(_compare(length), "anchor long, content long, a long, b long")
     whole = kinds.where("n > 1").select("anchor", "content", F.lit(0).cast("long").alias("a"),
                                         (F.col("at.size") + F.lit(length - 1)).cast("long").alias("b"))
-    repeated = saved(parts.join(whole, ["anchor", "content"], "left_anti").unionByName(whole), "repeated")
+    repeated = written(parts.join(whole, ["anchor", "content"], "left_anti").unionByName(whole), "repeated")
     spans = shared.join(repeated, ["anchor", "content"]).groupBy("k1", "k2").agg(
         F.max("n_bytes").alias("n_bytes"), F.collect_list(F.struct((F.col("start") + F.col("a")).alias("a"), (F.col("start") + F.col("b")).alias("b"))).alias("spans"))
     cuts = spans.mapInPandas(_kept, "k1 long, k2 long, n_removed long, n_spans long, keep array<struct<a:long,b:long>>")

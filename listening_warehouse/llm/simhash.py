@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.shipping import ship_by_value
+from ..session import written
 from .components import connected_components
-from .saved import saved
 
 ship_by_value(__name__)
 
@@ -150,10 +150,10 @@ def simhash_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column:
     and other columns are ignored.
     """
     own = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("_text"))
-    marked = saved(own.mapInArrow(_fingerprints(words), "id long, code long"), "fingerprints")
-    codes = saved(marked.groupBy("code").agg(F.min("id").alias("least")), "codes")
+    marked = written(own.mapInArrow(_fingerprints(words), "id long, code long"), "fingerprints")
+    codes = written(marked.groupBy("code").agg(F.min("id").alias("least")), "codes")
     keyed = codes.select("code", F.explode(_shared_blocks(F.col("code"), budget)).alias("group"))
-    shared = saved(keyed.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "groups")
+    shared = written(keyed.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "groups")
     shelves = int((shared.agg(F.sum("n")).first()[0] or 0) // block) + 1
     dealt = keyed.join(shared.withColumn("parts", F.ceil(F.col("n") / F.lit(block)).cast("int")), "group")
     part = F.pmod(F.xxhash64("code", F.lit(1)), F.col("parts")).cast("int")
@@ -163,8 +163,8 @@ def simhash_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column:
         F.xxhash64("group", F.least("part", "other"), F.greatest("part", "other")).alias("cell"), "group", "code")
     links = small.unionByName(large).groupBy("cell").applyInArrow(_links(budget), "src long, dst long")
     roots = connected_components(links).withColumnRenamed("node", "code")
-    classes = saved(codes.join(roots, "code", "left").select("code", "least", F.coalesce("root", "code").alias("root")), "classes")
-    least = saved(classes.groupBy("root").agg(F.min("least").alias("component_id")), "components")
-    named = saved(classes.join(least, "root").select("code", "component_id"), "named")
+    classes = written(codes.join(roots, "code", "left").select("code", "least", F.coalesce("root", "code").alias("root")), "classes")
+    least = written(classes.groupBy("root").agg(F.min("least").alias("component_id")), "components")
+    named = written(classes.join(least, "root").select("code", "component_id"), "named")
     return marked.join(named, "code").select(
         F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.shipping import ship_by_value
-from .saved import saved
+from ..session import written
 from .text_columns import with_text_column
 from .word_hashes import mix, word_hashes
 
@@ -119,7 +119,7 @@ def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: s
     names = sorted({name for term in identity_terms for name in term.encode().translate(_WORDS).split()})
     kept = sample.select(F.col(label_column).cast("double").alias("label"), F.col(text_column).alias("text"))
     both = T.StructType([T.StructField("words", T.ArrayType(T.LongType())), T.StructField("swaps", _SWAPS)])
-    told = saved(with_text_column(kept, "text", "told", both, lambda texts: [
+    told = written(with_text_column(kept, "text", "told", both, lambda texts: [
         {"words": f.view(np.int64), "swaps": s} for f, s in zip(features(texts), name_swaps(texts, names))]).select("label", "told.*"), "features")
     n, toxic = told.agg(F.count(F.lit(1)), F.sum("label")).first()
     identity = np.unique(word_hashes(names)[0])

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import written
 from .components import connected_components
-from .saved import saved
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -86,10 +86,10 @@ def judge_pages(pages: DataFrame, rules: DataFrame, links: DataFrame | None = No
     edges = alias_links(pages)
     if links is not None:
         edges = edges.unionByName(links.select(address(F.col("src")).alias("src"), address(F.col("dst")).alias("dst")))
-    edges = saved(edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()), "alias-links")
+    edges = written(edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()), "alias-links")
     places = own.select("place").unionByName(edges.select(F.col("dst").alias("place"))) \
         .unionByName(edges.select(F.col("src").alias("place"))).where(F.col("place").isNotNull()).distinct()
-    ruled = saved(match_rules(places, rules), "ruled")
+    ruled = written(match_rules(places, rules), "ruled")
     aliases = connected_components(edges).withColumnRenamed("node", "place")
     decided = aliases.join(ruled, "place").groupBy("root").agg(F.min("verdict").alias("shared"))  # allow sorts first
     shared = aliases.join(decided, "root").select("place", "shared")
