@@ -122,32 +122,19 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return _induce(text, small, starts[np.argsort(names)])
 
 
-def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
-    """For each position of ``text``, in text order, the length of the prefix its suffix shares with
-    the one before it in ``order``, counted up to ``limit``."""
-    shared = np.zeros(len(text), np.int64)
-    padded = np.concatenate((text, np.zeros(8, np.uint8)))
-    eight = np.lib.stride_tricks.sliding_window_view(padded, 8)
-    a, b = order[1:], order[:-1]
-    at = 0
-    while len(a) and at < limit:
-        room = np.maximum(a, b) + at + 8 <= len(text)
-        equal = np.zeros(len(a), bool)
-        equal[room] = (np.ascontiguousarray(eight[a[room] + at]).view(np.uint64)
-                       == np.ascontiguousarray(eight[b[room] + at]).view(np.uint64))[:, 0]
-        ended_a, ended_b = a[~equal], b[~equal]
-        if len(ended_a):
-            ends = np.maximum(ended_a, ended_b)
-            matched, live = np.zeros(len(ended_a), np.int64), np.ones(len(ended_a), bool)
-            for i in range(8):
-                live &= ends + at + i < len(text)
-                live &= padded[np.minimum(ended_a + at + i, len(text))] == padded[np.minimum(ended_b + at + i, len(text))]
-                matched += live
-            shared[ended_a] = at + matched
-        a, b = a[equal], b[equal]
-        at += 8
-    shared[a] = at
-    return np.minimum(shared, limit)
+def common_prefixes(text: np.ndarray, a: np.ndarray, b: np.ndarray, limit: int) -> np.ndarray:
+    """The length of the prefix that the suffixes from ``a[i]`` and ``b[i]`` share, counted up to ``limit``."""
+    shared = np.zeros(len(a), np.int64)
+    # Eight bytes at a time; those beyond the end differ from all others and from each other.
+    eight = np.lib.stride_tricks.sliding_window_view(np.concatenate((text, np.zeros(8, np.uint8))), 8)
+    room = len(text) - np.maximum(a, b)
+    live, at = np.arange(len(a)), 0
+    while len(live) and at < limit:
+        differs = eight[a[live] + at] != eight[b[live] + at]
+        ends = differs.any(axis=1) | (room[live] < at + 8)
+        shared[live] = at + np.where(differs.any(axis=1), differs.argmax(axis=1), 8)
+        live, at = live[~ends], at + 8
+    return np.minimum(np.minimum(shared, room), limit)
 
 
 def repeated_starts(text: np.ndarray, length: int) -> np.ndarray:
@@ -156,7 +143,14 @@ def repeated_starts(text: np.ndarray, length: int) -> np.ndarray:
     if len(text) <= length:
         return found
     order = suffix_array(text)
-    long = common_prefixes(text, order, length)[order[1:]] >= length
-    found[order[1:][long]] = True
-    found[order[:-1][long]] = True
+    a, b = order[1:], order[:-1]
+    near = np.maximum(a, b) + length <= len(text)
+    a, b = a[near], b[near]
+    # Neighbours that differ near the end of the stretch need no common prefix.
+    for back in (1, length // 2, length):
+        equal = text[a + length - back] == text[b + length - back]
+        a, b = a[equal], b[equal]
+    long = common_prefixes(text, a, b, length) == length
+    found[a[long]] = True
+    found[b[long]] = True
     return found

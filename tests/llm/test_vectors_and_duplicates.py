@@ -10,7 +10,7 @@ from listening_warehouse.llm.components import connected_components
 from listening_warehouse.llm.near_duplicates import near_duplicates
 from listening_warehouse.llm.nearest_vectors import nearest_vectors
 from listening_warehouse.llm.repeated_passages import remove_repeated_passages
-from listening_warehouse.llm.suffix_array import suffix_array
+from listening_warehouse.llm.suffix_array import common_prefixes, suffix_array
 
 
 def brute_components(ids, links):
@@ -106,6 +106,15 @@ def test_suffix_array_sorts_repetitive_bytes():
         assert list(suffix_array(text)) == sorted(range(len(raw)), key=lambda i: raw[i:])
 
 
+def test_common_prefixes_count_every_byte():
+    rng = np.random.default_rng(7)
+    text = np.tile(rng.integers(97, 99, 13), 6).astype(np.uint8)
+    raw, (a, b) = text.tobytes(), rng.integers(0, len(text), (2, 400))
+    a[0], b[0] = len(text) - 1, 0
+    want = [next((k for k in range(30) if max(i, j) + k >= len(raw) or raw[i + k] != raw[j + k]), 30) for i, j in zip(a, b)]
+    assert common_prefixes(text, a, b, 30).tolist() == want
+
+
 def test_repeated_passages_match_a_scan_of_all_stretches(spark):
     rnd = random.Random(4)
 
