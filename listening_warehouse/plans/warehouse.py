@@ -393,8 +393,9 @@ def load_by_month(wh: Warehouse, lines: DataFrame, paths: DataFrame, files: Data
         load_landed(wh, lines.where(now).drop("_month"), paths, files.where(now).drop("_month"), f"landed-{landed}")
         rejected = event_quarantine(wh).select("reason").union(song_quarantine(wh).select("reason"))
         counts = table_counts(wh).unionByName(rejected.agg(F.lit("rejected").alias("table_name"), F.count(F.lit(1)).alias("row_count")))
-        held.append(counts.select(F.lit(landed).cast("date").alias("load_month"), "table_name", "row_count"))
-    return reduce(DataFrame.unionByName, held) if held else table_counts(wh).limit(0).select(F.lit(None).cast("date").alias("load_month"), "*")
+        # Eight numbers a run: counted now, they don't keep every run's plan in the driver's memory.
+        held += [(landed, r["table_name"], r["row_count"]) for r in counts.collect()]
+    return wh.spark.createDataFrame(held, "load_month date, table_name string, row_count long")
 
 
 @dataclass
