@@ -39,7 +39,7 @@ def test_nearest_vectors_with_ties_odd_rows_and_a_clashing_column(spark):
     rows = [(i, [float(x) for x in v], "x") for i, v in enumerate(vectors)]
     rows += [(500, None, "x"), (501, [0.0] * 16, "x"), (502, [float("nan")] * 16, "x"), (503, [None] * 16, "x"), (None, rows[0][1], "x"), rows[3]]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, score string")
-    got = nearest_vectors(df, F.col("vec_id") % 20 == 0, k=20, probes=32).collect()
+    got = nearest_vectors(df, F.col("vec_id") % 20 == 0, k=20).collect()
     hits = 0
     for q in range(0, 120, 20):
         mine = sorted((r.rank, r.vec_id) for r in got if r.query_id == q)
