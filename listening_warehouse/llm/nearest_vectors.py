@@ -32,7 +32,6 @@ ship_by_value(__name__)
 _FINE = 16  # axes of the second turn
 _SIDES = 2 * _FINE  # bucket = signed first axis * _SIDES + signed second axis
 _ROWS = 512  # vectors turned at once
-_MOST_PACKS = 64
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -132,8 +131,10 @@ def _best(k: int):
                     rough[who, a:b] = q[who] @ x[a:b].T
                 rough[asked[:, None] == ids[None, :]] = -np.inf
                 for i, row in enumerate(rough):
-                    cut = np.partition(row, -k)[-k] if len(row) > k else -np.inf
-                    near = np.flatnonzero((row >= cut - 1e-9) & (row > -np.inf))
+                    near = np.flatnonzero(row > -np.inf)
+                    if len(near) > k:
+                        row = row[near]
+                        near = near[row >= np.partition(row, -k)[-k] - 1e-9]
                     # Summed row by row, equal vectors get equal scores and ties go to the smaller id.
                     score = (x[near] * q[i]).sum(axis=1)
                     keep = np.lexsort((ids[near], -score))[:k]
@@ -181,7 +182,7 @@ def _search(filed: DataFrame, queries: DataFrame, k: int, tables: int, packs: in
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 8, recall: float = 0.95, sample: int = 100,
-                    block: int = 16384, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
+                    packs: int = 4, block: int = 16384, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): for each row of ``vectors`` where ``is_query`` holds, the
     ``k`` other vectors found with the largest inner product, ties to the smaller id.
 
@@ -190,7 +191,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, tables: i
     the same vector count once. Fewer than ``k`` rows come back only when fewer were found.
     ``recall`` is the share of true neighbours to find. It is held on ``sample`` queries of each vector
     size, which are compared with every vector. More ``tables`` mean fewer vectors compared but more
-    copies of each. ``block`` bounds both sides of one cell.
+    copies of each. The buckets of a table are dealt to ``packs`` cells, and ``block`` bounds both sides of
+    one cell. Each cell returns up to ``k`` rows for each of its queries.
     """
     # Single-precision vectors stay so between tasks, which halves the shuffle; all sums are in double precision.
     stored = "array<float>" if vectors.select(vector_column).dtypes[0][1] == "array<float>" else "array<double>"
@@ -200,7 +202,6 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, tables: i
         .dropDuplicates(["vec_id", "vector"])
     filed = written(own.mapInPandas(_file(tables), f"vec_id long, vector {stored}, is_query boolean, "
                                   "dims int, buckets array<int>"), "buckets")
-    packs = min(_MOST_PACKS, filed.count() // block + 1)
     queries = filed.where("is_query").select("vec_id", "dims", "vector")
 
     drawn = Window.partitionBy("dims").orderBy(F.xxhash64("vec_id"), "vec_id")
