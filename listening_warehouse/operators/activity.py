@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import timeparts as tp
 from ..plans.reports import top_k
 from ..session import written
+from .joins import join_split
 
 PLAY = "NextSong"
 
@@ -219,7 +220,7 @@ def churned_users(events: DataFrame) -> DataFrame:
     cancels = users.where((F.col("page") == "Cancellation Confirmation") & F.col("ts").isNotNull()) \
         .groupBy("userId").agg(F.min(F.struct("ts", F.col("level").isNull().alias("_unknown"), "level")).alias("_first"))
     cancels = cancels.select("userId", F.col("_first.ts").alias("cancel_ms"), F.col("_first.level").alias("level"))
-    joined = users.select("userId", "ts", "page", "registration").join(cancels, "userId")
+    joined = join_split(users.select("userId", "ts", "page", "registration"), cancels, "userId")
     per_user = joined.groupBy("userId", "cancel_ms", "level").agg(
         F.min("registration").alias("_reg"),
         F.sum(F.when(is_play() & (F.col("ts") < F.col("cancel_ms")), 1).otherwise(0)).cast("long").alias("plays_before"))
@@ -238,7 +239,7 @@ def upgrade_funnel(events: DataFrame) -> DataFrame:
     def any_row(condition: Column) -> Column:
         return F.coalesce(F.max(condition), F.lit(False))
     # The view itself is the latest row up to that time, so only rows of the same time can tell the level then.
-    return rows.join(first, "userId").groupBy(F.col("userId").alias("user_id"), "first_view_ms").agg(
+    return join_split(rows, first, "userId").groupBy(F.col("userId").alias("user_id"), "first_view_ms").agg(
         any_row((F.col("level") == "free") & (F.col("ts") == view)).alias("was_free"),
         any_row((F.col("page") == "Submit Upgrade") & (F.col("ts") >= view)).alias("submitted"),
         any_row((F.col("level") == "paid") & (F.col("ts") > view)).alias("paid_after"))
