@@ -60,10 +60,11 @@ def listener_features(events: DataFrame) -> DataFrame:
         F.max(F.when(F.col("gender") == "M", 1.0).otherwise(0.0)).alias("male"),
         ((F.min("ts") - F.min("registration")) / F.lit(DAY_MS)).alias("tenure_days_at_first_event"),
         *shares)
+    # Events without a time belong to no day.
     return agg.select(
         "*",
         (F.col("plays") / F.col("sessions")).alias("plays_per_session"),
-        (F.col("events") / F.col("active_days")).alias("events_per_active_day"),
+        F.try_divide("events", "active_days").alias("events_per_active_day"),
     ).na.fill(0.0)
 
 

@@ -30,6 +30,17 @@ def test_listeners_with_cancellation_rows_only_all_score_the_churn_rate(spark, d
     assert scores.where(F.col("user_id") > 1_000_000).select("churn_score").distinct().count() == 1
 
 
+def _with_untimed_listener(events):
+    """``events`` and one more listener, made up for the test, whose events have no time."""
+    untimed = events.where((F.col("page") == "NextSong") & F.col("userId").isNotNull()).limit(3)
+    return events.unionByName(untimed.withColumn("userId", F.lit(1_000_000)).withColumn("ts", F.lit(None).cast("long")))
+
+
+def test_listeners_without_event_times_are_scored(spark, data_root):
+    scores, _ = models.churn_scores(_with_untimed_listener(tables.listen_events(spark, f"{data_root}/sf0.01")))
+    assert [r.churned for r in scores.where("user_id = 1000000 AND churn_score BETWEEN 0 AND 1").collect()] == [False]
+
+
 def test_every_listener_gets_one_segment(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     segments = jobs.user_segments(spark, data_dir)
