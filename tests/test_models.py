@@ -49,6 +49,11 @@ def test_every_listener_gets_one_segment(spark, data_root):
     assert segments.where((F.col("segment") < 0) | (F.col("segment") >= 5)).count() == 0
 
 
+def test_listeners_without_event_times_get_a_segment(spark, data_root):
+    segments = models.listener_segments(_with_untimed_listener(tables.listen_events(spark, f"{data_root}/sf0.01")))
+    assert segments.where("user_id = 1000000 AND segment BETWEEN 0 AND 4").count() == 1
+
+
 def test_recommendations_are_ten_distinct_catalog_songs(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     recs = jobs.als_song_recommendations(spark, data_dir)
