@@ -12,8 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.keys import numbered
 from ..session import written
-from .graphs import connected_components
+from .graphs import named_components
 from .titles import compared, near_texts
 
 # What follows an artist's own name where guests are listed.
@@ -73,14 +74,14 @@ def resolve_artist_identities(catalog: DataFrame, least_chance: float = 0.9) ->
         described = described.join(_most_common(records, value, name), "artist_id", "left")
     described = written(described, "artists")
     named = described.where(F.col("name").isNotNull())
-    profiles = written(named.groupBy("name", "place", "position").agg(F.min("artist_id").alias("node")), "profiles")
+    profiles = numbered(named.groupBy("name", "place", "position").agg(F.min("artist_id").alias("first_id")), "node")
     same = ["name", "place", "position"]
     members = named.alias("d").join(profiles.alias("p"), [F.col(f"d.{c}").eqNullSafe(F.col(f"p.{c}")) for c in same]).select("artist_id", "node")
     members = written(members, "members")
     names = profiles.select(F.col("name").alias("text")).distinct()
-    left, right = (profiles.select(*[F.col(c).alias(f"{side}_{c}") for c in (*same, "node")]) for side in ("a", "b"))
+    left, right = (profiles.select(*[F.col(c).alias(f"{side}_{c}") for c in (*same, "first_id", "node")]) for side in ("a", "b"))
     pairs = near_texts(names, names).join(left, F.col("typed") == F.col("a_name")).join(right, F.col("text") == F.col("b_name")) \
-        .where(F.col("a_node") < F.col("b_node"))
+        .where(F.col("a_first_id") < F.col("b_first_id"))
     songs = records.where(F.col("title").isNotNull()).join(members, "artist_id").select("node", compared("title").alias("title")).distinct()
     shared = pairs.select("a_node", "b_node").join(songs.withColumnRenamed("node", "a_node"), "a_node") \
         .join(songs.withColumnRenamed("node", "b_node"), ["b_node", "title"]).select("a_node", "b_node", F.lit(1).alias("songs")).distinct()
@@ -97,6 +98,7 @@ def resolve_artist_identities(catalog: DataFrame, least_chance: float = 0.9) ->
             every &= F.col(name).eqNullSafe(F.lit(kind[name]))
         fits |= every
     links = agreement.where(fits).select(F.col("a_node").alias("src"), F.col("b_node").alias("dst"))
-    entities = connected_components(profiles.select("node"), links)
-    return described.select("artist_id").join(members.join(entities, "node"), "artist_id", "left") \
+    entities = named_components(profiles.select(F.col("first_id").alias("name"), "node"), links)
+    members = members.join(profiles.select("node", F.col("first_id").alias("name")), "node").join(entities, "name")
+    return described.select("artist_id").join(members, "artist_id", "left") \
         .select("artist_id", F.coalesce("label", "artist_id").alias("entity_id"))
