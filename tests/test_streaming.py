@@ -66,6 +66,14 @@ def test_stream_survives_restarts(spark, data_root, name):
     assert_same_rows([tuple(r) for r in got.select(*cols).collect()], expected)
 
 
+def test_small_files_share_a_batch(spark, data_root):
+    work = tempfile.mkdtemp(prefix="stream-files-test-")
+    tables.listen_events(spark, f"{data_root}/sf0.001").repartition(6).write.parquet(f"{work}/listen_events.parquet")
+    query = streams.artist_play_counts(jobs._event_stream(spark, work), f"{work}/out", f"{work}/checkpoint")
+    query.awaitTermination()
+    assert [p["batchId"] for p in query.recentProgress if p["numInputRows"]] == [0]
+
+
 def test_stream_event_log_matches_quarantining_load(spark, data_root):
     data_dir = f"{data_root}/odd"
     work = tempfile.mkdtemp(prefix="stream-log-test-")
