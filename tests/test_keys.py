@@ -2,8 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from listening_warehouse.functions import keys
 from listening_warehouse.operators import star
 from listening_warehouse.operators.star import songplays
+from listening_warehouse.session import written
 from listening_warehouse.sources import tables
 
 
@@ -14,3 +16,14 @@ def test_ids_do_not_depend_on_partitioning(spark, odd):
     assert sorted(map(repr, once.collect())) == sorted(map(repr, again.collect()))
     n = once.count()
     assert tuple(once.agg(F.min("songplay_id"), F.max("songplay_id"), F.countDistinct("songplay_id")).first()) == (5, n + 4, n)
+
+
+def test_rows_are_shuffled_once_to_be_numbered(spark, odd, monkeypatch):
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+    before_writing = []
+    monkeypatch.setattr(keys, "written", lambda df, label: before_writing.append(plan(df)) or written(df, label))
+    numbered = keys.dense_ids(tables.listen_events(spark, odd).select("userId", "level"), "id")
+    assert before_writing[0].count("Exchange hashpartitioning") == 1
+    # What was written needs no further order: only bucket totals are sorted.
+    assert not [line for line in plan(numbered).splitlines() if "Sort [" in line and "userId" in line]
