@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..functions import timeparts as tp
 from ..functions.keys import dense_ids
-from ..session import checkpoint_root
+from ..session import checkpoint_root, written
 from .activity import is_play
 from .sketches import uniform_from_hash
 
@@ -118,7 +118,8 @@ def churn_scores(events: DataFrame, train_share: float = 0.7, seed: int = 7) ->
 def listener_segments(events: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
     """(user_id, segment, events, plays, sessions, paid_share, plays_per_session): k-means on
     the standardised listener features."""
-    features = listener_features(events)
+    # Each pass of the clustering reads them again.
+    features = written(listener_features(events), "listener-features")
     # Volumes are heavy-tailed; clustering their logarithms keeps one listener with a tenth of
     # all events from becoming a segment of its own.
     for c in VOLUMES:

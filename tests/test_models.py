@@ -54,6 +54,11 @@ def test_listeners_without_event_times_get_a_segment(spark, data_root):
     assert segments.where("user_id = 1000000 AND segment BETWEEN 0 AND 4").count() == 1
 
 
+def test_segments_compute_listener_features_once(spark, data_root):
+    read = models.listener_segments(tables.listen_events(spark, f"{data_root}/sf0.001")).inputFiles()
+    assert read and all("listener-features-" in path for path in read)
+
+
 def test_recommendations_are_ten_distinct_catalog_songs(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     recs = jobs.als_song_recommendations(spark, data_dir)
