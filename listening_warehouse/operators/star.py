@@ -23,9 +23,13 @@ FACT_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id", "sessi
                 "location", "user_agent"]
 
 
-def songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Song-play fact rows without ids (see ``with_songplay_ids``)."""
-    left = events.select(
+# What a fact row tells of its event.
+EVENT_PART = [c for c in FACT_COLUMNS if c not in ("song_id", "artist_id")]
+
+
+def event_parts(events: DataFrame) -> DataFrame:
+    """``EVENT_PART`` of every event, and the title it names as ``_song``."""
+    return events.select(
         tp.start_time("ts").alias("start_time"),
         F.col("userId").alias("user_id"),
         "level",
@@ -34,11 +38,23 @@ def songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("userAgent").alias("user_agent"),
         F.col("song").alias("_song"),
     )
-    right = catalog.select(F.col("title").alias("_title"), "song_id", "artist_id")
-    joined = joins.left_join_balanced(left, right, "_song", "_title")
+
+
+def _records(catalog: DataFrame) -> DataFrame:
+    return catalog.select(F.col("title").alias("_title"), "song_id", "artist_id")
+
+
+def songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Song-play fact rows without ids (see ``with_songplay_ids``)."""
+    joined = joins.left_join_balanced(event_parts(events), _records(catalog), "_song", "_title")
     return joined.select(*FACT_COLUMNS)
 
 
+def matched_songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rows of ``songplays`` that come from a catalog record."""
+    return event_parts(events).join(_records(catalog), F.col("_song") == F.col("_title")).select(*FACT_COLUMNS)
+
+
 def with_songplay_ids(facts: DataFrame, start=0) -> DataFrame:
     """Fact rows with a dense, reproducible ``songplay_id`` from ``start``."""
     return dense_ids(facts.select(*FACT_COLUMNS), "songplay_id", start=start)

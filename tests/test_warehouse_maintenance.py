@@ -91,6 +91,26 @@ def test_compaction_keeps_rows_and_later_appends(spark, data_root):
     assert_same_rows(_rows(reopened.read("staging_events_table")), _rows(events))
 
 
+def test_new_songs_leave_matched_facts_where_they_are(spark, monkeypatch):
+    """Of equal plays without a song, as many go as found one; rows that have a song are not joined or sorted."""
+    events = spark.createDataFrame([("known",), ("new",), ("new",), ("none",), (None,)], "song string")
+    events = events.select(*[F.col("song") if f.name == "song" else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.STAGING_EVENTS.fields])
+    songs = spark.createDataFrame([("known", "S1"), ("new", "S2"), ("new", "S3")], "title string, song_id string")
+    songs = songs.select(*[F.col(f.name) if f.name in songs.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.STAGING_SONGS.fields])
+    wh = Warehouse(spark, new_work_dir(spark, "test-new-songs"))
+    wh.reset()
+    wh.append("staging_events_table", events)
+    wh.append("staging_songs_table", songs.where("title = 'known'"))
+    warehouse.build_star(wh)
+    plans, write = [], wh.write_segment
+    monkeypatch.setattr(wh, "write_segment", lambda name, df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or write(name, df))
+    warehouse.refresh_songplays(wh, songs.where("title = 'new'"), "new")
+    facts = wh.read("songplay_table")
+    assert sorted(str(r.song_id) for r in facts.collect()) == ["None", "None", "S1", "S2", "S2", "S3", "S3"]
+    assert facts.select("songplay_id").distinct().count() == 7
+    assert not [line for line in plans[0].splitlines() if "Join" in line and "songplay_id" in line]
+
+
 def test_monthly_loads_equal_full_builds(spark, data_root):
     lines, paths, files = (tables.read(spark, f"{data_root}/odd", name) for name in ("event_log_lines", "event_json_paths", "song_files"))
     wh = Warehouse(spark, new_work_dir(spark, "test-monthly"))
