@@ -5,7 +5,7 @@ folder on shared storage, so it can be stopped and restarted at any point; resul
 batch computation over everything consumed so far. None of them uses a watermark: a row is
 never dropped for arriving late, however far behind it is. State therefore grows with the
 number of windows, sessions or distinct rows seen; ``session.build_session`` keeps it in the
-RocksDB state store.
+RocksDB state store, and ``dedupe_events`` does so in any session.
 
 Queries (start function / reader):
 
@@ -26,7 +26,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -143,9 +143,22 @@ def read_song_match_rate(spark: SparkSession, out: str) -> DataFrame:
 
 # Deduplication.
 
+def _row_digest() -> Column:
+    """SHA-256 of an event row. Each value goes in with its length before it, so no two rows read the same."""
+    def part(field: T.StructField) -> Column:
+        # Adding zero turns -0.0 into the 0.0 that it equals.
+        value = F.col(field.name) + F.lit(0.0) if isinstance(field.dataType, T.DoubleType) else F.col(field.name)
+        text = value.cast("string")
+        return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+    return F.unhex(F.sha2(F.concat(*[part(field) for field in schemas.STAGING_EVENTS.fields]), 256))
+
+
 def dedupe_events(events: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Emit a row unless an identical row (all 18 columns, NULLs equal) was emitted before."""
-    return sinks.append_files(events.dropDuplicates(EVENT_COLUMNS), out, checkpoint)
+    """Emit a row unless an identical row (all 18 columns, NULLs equal) was emitted before.
+
+    State holds a digest of 32 bytes for each distinct row, not the row."""
+    rows = events.withColumn("_digest", _row_digest()).dropDuplicates(["_digest"]).drop("_digest")
+    return sinks.append_files(rows, out, checkpoint, state_on_disk=True)
 
 
 def read_deduped_events(spark: SparkSession, out: str) -> DataFrame:

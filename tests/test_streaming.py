@@ -74,6 +74,21 @@ def test_small_files_share_a_batch(spark, data_root):
     assert [p["batchId"] for p in query.recentProgress if p["numInputRows"]] == [0]
 
 
+def test_seen_rows_stay_off_the_heap(spark, tmp_path):
+    """Rows that differ only in where a value stands, or in a value against none, are not copies."""
+    names = [f.name for f in schemas.STAGING_EVENTS.fields]
+    blank = dict.fromkeys(names)
+    rows = [blank | row for row in ({"artist": "a"}, {"auth": "a"}, {"artist": ""}, {"artist": "-"}, {"artist": "a", "auth": ""}, {"length": 0.0})]
+    copies = [*rows, *rows, blank | {"length": -0.0}]
+    spark.createDataFrame([tuple(r[n] for n in names) for r in copies], schemas.STAGING_EVENTS).write.parquet(f"{tmp_path}/landing")
+    query = streams.dedupe_events(stream_sources.listen_event_stream(spark, f"{tmp_path}/landing"), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    assert streams.read_deduped_events(spark, f"{tmp_path}/out").count() == len(rows)
+    state = query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert any(name.startswith("rocksdb") for name in state)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_stream_event_log_matches_quarantining_load(spark, data_root):
     data_dir = f"{data_root}/odd"
     work = tempfile.mkdtemp(prefix="stream-log-test-")
