@@ -81,12 +81,13 @@ def test_seen_rows_stay_off_the_heap(spark, tmp_path):
     rows = [blank | row for row in ({"artist": "a"}, {"auth": "a"}, {"artist": ""}, {"artist": "-"}, {"artist": "a", "auth": ""}, {"length": 0.0})]
     copies = [*rows, *rows, blank | {"length": -0.0}]
     spark.createDataFrame([tuple(r[n] for n in names) for r in copies], schemas.STAGING_EVENTS).write.parquet(f"{tmp_path}/landing")
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
     query = streams.dedupe_events(stream_sources.listen_event_stream(spark, f"{tmp_path}/landing"), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
     query.awaitTermination()
     assert streams.read_deduped_events(spark, f"{tmp_path}/out").count() == len(rows)
     state = query.lastProgress["stateOperators"][0]["customMetrics"]
     assert any(name.startswith("rocksdb") for name in state)
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) == before
 
 
 def test_stream_event_log_matches_quarantining_load(spark, data_root):
