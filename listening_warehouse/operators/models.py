@@ -26,6 +26,7 @@ from ..functions import timeparts as tp
 from ..functions.keys import dense_ids
 from ..session import checkpoint_root, written
 from .activity import is_play
+from .best_matches import best_matches
 from .sketches import uniform_from_hash
 
 
@@ -155,7 +156,7 @@ def song_recommendations(events: DataFrame, catalog: DataFrame, k: int = 10, ran
               maxIter=iterations, regParam=0.05, alpha=10.0, seed=seed, checkpointInterval=5,
               coldStartStrategy="drop")
     model = als.fit(ratings)
-    top = model.recommendForAllUsers(k).select("user_id", F.posexplode("recommendations").alias("pos", "rec"))
-    return top.join(index, top["rec.item"] == index["item"]).select(
-        F.col("user_id").cast("int").alias("user_id"), (F.col("pos") + 1).cast("int").alias("rank"),
-        "song_id", F.col("rec.rating").cast("double").alias("score"))
+    top = best_matches(model.userFactors, model.itemFactors, k)
+    return top.join(index, "item").select(
+        F.col("id").cast("int").alias("user_id"), F.col("rank").cast("int").alias("rank"),
+        "song_id", F.col("score").cast("double").alias("score"))
