@@ -139,3 +139,9 @@ def test_monthly_loads_equal_full_builds(spark, data_root):
     assert facts.select("songplay_id").distinct().count() == facts.count()
     warehouse.load_by_month(wh, lines, paths, files)
     assert {r.table_name: r.row_count for r in warehouse.table_counts(wh).collect()}.items() <= held[max(held)].items()
+
+
+def test_segments_are_packed_tightly(spark):
+    wh = Warehouse(spark, new_work_dir(spark, "test-packed"))
+    segment = wh.write_segment("song_table", spark.sql("SELECT 'S1' song_id, 'One' title, 'A1' artist_id, 2001 year, 1.5D duration"))
+    assert any(path.endswith(".zstd.parquet") for path in spark.read.parquet(f"{wh.path('song_table')}/{segment}").inputFiles())
